@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Digits a floating-point metric is rounded to for ordering only, so that
+# values that are mathematically equal but summed in a different order
+# (partitioning changes the order) tie and fall to the key columns.
+ORDER_DIGITS = 9
+
+
 def _order(metric: str, keys: Sequence[str], descending: bool):
-    m = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_last()
+    value = F.round(F.col(metric), ORDER_DIGITS)
+    m = value.desc_nulls_last() if descending else value.asc_nulls_last()
     return [m, *[F.col(k).asc_nulls_last() for k in keys]]
 
 
