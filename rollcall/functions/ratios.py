@@ -64,7 +64,7 @@ def clipped_ratio(num: ColumnOrName, den: ColumnOrName, scale: float = 100.0,
                   cap: float = 100.0) -> Column:
     """At most ``cap``; a positive numerator over zero gives ``cap``; 0 / 0 is NULL."""
     n, d = _col(num), _col(den)
-    return (F.when(d > 0, F.least(_quotient(n, d, scale), F.lit(float(cap))))
+    return (F.when((d > 0) & n.isNotNull(), F.least(_quotient(n, d, scale), F.lit(float(cap))))
             .when((d == 0) & (n > 0), F.lit(float(cap))))
 
 

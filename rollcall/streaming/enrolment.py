@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.plans.census import boys_total, girls_total, is_social_row
 from rollcall.session import scratch_dir
 from rollcall.sources.schemas import ENROLMENT
-from rollcall.sources.tables import BASE_YEAR, NEXT_YEAR
+from rollcall.sources.tables import BASE_YEAR, NEXT_YEAR, table_path
 
 
 @dataclass(frozen=True)
@@ -90,9 +90,20 @@ def read_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def school_enrolment_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the totals stream over the enrolment table under ``root`` until caught up."""
+    """Run the totals stream over the enrolment table under ``root`` until caught up.
+
+    A table stored as a folder is that folder's stream of files; a table
+    stored as one file is read from ``root`` with a file-name filter, so
+    later files named ``enroll1*.parquet`` landing beside it are picked up.
+    """
+    path = table_path(root, "enroll1")
+    files = spark.read.parquet(path).inputFiles()
+    single_file = all(f.rstrip("/").endswith(path.rstrip("/").split("/")[-1]) for f in files)
     paths = StreamPaths.under(scratch_dir(spark, "school_enrolment_stream"))
-    query = start_enrolment_stream(spark, root, paths, file_pattern="enroll1*.parquet")
+    if single_file:
+        query = start_enrolment_stream(spark, root, paths, file_pattern="enroll1*.parquet")
+    else:
+        query = start_enrolment_stream(spark, path, paths)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
