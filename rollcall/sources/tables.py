@@ -68,7 +68,11 @@ class Census:
     def read(cls, spark: SparkSession, root: str, base_year: str = BASE_YEAR,
              next_year: str = NEXT_YEAR, with_lookup: bool = True) -> "Census":
         """Scan the four school tables (and the state lookup) under ``root``."""
-        if "female" not in set(spark.read.parquet(table_path(root, "teacher")).columns):
+        try:
+            teacher_columns = set(spark.read.parquet(table_path(root, "teacher")).columns)
+        except Exception as err:  # the path does not exist or is not Parquet
+            raise MissingInputError(f"cannot read table 'teacher' under {root}: {err}") from err
+        if "female" not in teacher_columns:
             teacher = read_table(spark, root, "teacher", ("pseudocode", "ac_year", "total_tch", "male"))
         else:
             teacher = read_table(spark, root, "teacher")
