@@ -194,6 +194,14 @@ def policy_headline_figures(spark: SparkSession, root: str) -> DataFrame:
     return analyses.policy_headline_figures(*_facts(spark, root))
 
 
+def pupil_classroom_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.pupil_classroom_ratio(district_policy_indicators(spark, root))
+
+
+def weighted_infra_action_zones(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.weighted_infra_action_zones(district_policy_indicators(spark, root))
+
+
 # ---------------------------------------------------------------- measures
 
 def measure_ptr(spark: SparkSession, root: str) -> DataFrame:
@@ -276,6 +284,10 @@ def school_churn(spark: SparkSession, root: str) -> DataFrame:
     return schools.school_churn(_census(spark, root))
 
 
+def gender_parity_index(spark: SparkSession, root: str) -> DataFrame:
+    return schools.gender_parity_index(_census(spark, root))
+
+
 # ------------------------------------------------------------------ checks
 
 def check_export_integrity(spark: SparkSession, root: str) -> DataFrame:

@@ -239,6 +239,30 @@ def infra_outcome_correlations(segment: DataFrame, cohort: DataFrame) -> DataFra
     return out.select("outcome", "n", "r")
 
 
+def pupil_classroom_ratio(segment: DataFrame) -> DataFrame:
+    """Pupils per classroom by district, a ratio of sums over base-year segments.
+
+    NULL where the district reports no classrooms.
+    """
+    sums = segment.groupBy(*DISTRICT).agg(
+        F.sum("school_count").alias("school_count"),
+        F.sum("total_enr_23").alias("total_enr_23"),
+        F.sum("total_classrooms").alias("total_classrooms"))
+    return sums.withColumn("pupils_per_classroom", guarded_ratio("total_enr_23", "total_classrooms", scale=1.0))
+
+
+def weighted_infra_action_zones(segment: DataFrame, fraction: float = 0.1) -> DataFrame:
+    """The bottom ``fraction`` of districts by the school-weighted infrastructure score.
+
+    Districts without base-year schools have no score and are left out.
+    """
+    weighted = (segment.groupBy(*DISTRICT)
+                .agg(F.sum("school_count").alias("_schools"), measures.weighted_infra().alias("weighted_infra"))
+                .where(F.col("_schools") > 0)
+                .select(*DISTRICT, "weighted_infra"))
+    return bottom_fraction(weighted, "weighted_infra", list(DISTRICT), fraction)
+
+
 # --------------------------------------------------------- state lookup join
 
 def state_anemia_join(states: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -247,8 +247,41 @@ def enrolment_disparity(census: Census) -> DataFrame:
     ).withColumn("change_pct", guarded_ratio(F.col("enr_24") - F.col("enr_23"), F.col("enr_23")))
 
 
+# School levels by grade span, for gender parity.
+SCHOOL_LEVELS = {
+    "primary": tuple(range(1, 6)),
+    "upper_primary": (6, 7, 8),
+    "secondary": (9, 10),
+    "higher_secondary": (11, 12),
+}
+
+
+def gender_parity_index(census: Census) -> DataFrame:
+    """Girls per boy enrolled, by state, year and school level (grades 1-5, 6-8, 9-10, 11-12).
+
+    Social rows of schools with a profile row in the same year; the index
+    is NULL where no boys are enrolled at that level.
+    """
+    cells = {}
+    for level, grades in SCHOOL_LEVELS.items():
+        cells[f"{level}_b"] = row_sum([f"c{g}_b" for g in grades])
+        cells[f"{level}_g"] = row_sum([f"c{g}_g" for g in grades])
+    per_school = (social_rows(census).groupBy(*KEYS)
+                  .agg(*[F.sum(expr).alias(name) for name, expr in cells.items()]))
+    per_state = (profile_period_rows(census).select(*KEYS, "state")
+                 .join(per_school, list(KEYS))
+                 .groupBy("state", "ac_year")
+                 .agg(*[F.sum(name).alias(name) for name in cells]))
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), F.col(f"{level}_b").alias("boys"),
+                                F.col(f"{level}_g").alias("girls")) for level in SCHOOL_LEVELS])
+    return (per_state.select("state", "ac_year", F.explode(levels).alias("l"))
+            .select("state", "ac_year", "l.level", "l.boys", "l.girls")
+            .withColumn("gpi", guarded_ratio("girls", "boys", scale=1.0)))
+
+
 __all__ = [
     "school_indicators", "school_ptr", "ptr_compliance", "school_ptr_quantiles_approx",
     "school_transition_rates", "school_driver_correlations", "infra_score_variants",
     "management_retention", "socioeconomic_enrolment", "school_churn", "enrolment_disparity",
+    "gender_parity_index",
 ]
