@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans import analyses, checks, cohort, exports, measures, schools, segment
-from rollcall.session import scratch_dir
+from rollcall.session import materialize, scratch_dir
 from rollcall.sources.tables import Census
 from rollcall.streaming import enrolment as enrolment_stream
 
@@ -116,7 +116,7 @@ def rural_urban_transition_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def social_transition_gap(spark: SparkSession, root: str) -> DataFrame:
-    facts = cohort_transitions(spark, root)
+    facts = materialize(cohort_transitions(spark, root))
     return analyses.social_transition_gap(analyses.social_transition_rates(facts),
                                           analyses.national_transition_rates(facts))
 
@@ -158,7 +158,7 @@ def transition_action_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rural_gender_gap(spark: SparkSession, root: str) -> DataFrame:
-    facts = cohort_transitions(spark, root)
+    facts = materialize(cohort_transitions(spark, root))
     return analyses.rural_gender_gap(facts, analyses.transition_action_zones(facts))
 
 
@@ -191,7 +191,8 @@ def anemia_lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_headline_figures(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.policy_headline_figures(*_facts(spark, root))
+    seg, coh = _facts(spark, root)
+    return analyses.policy_headline_figures(materialize(seg), materialize(coh))
 
 
 def pupil_classroom_ratio(spark: SparkSession, root: str) -> DataFrame:

@@ -64,3 +64,13 @@ def key_profile(df: DataFrame, table: str, keys: list[str], by: str = "ac_year")
     ).select("table_name", F.col(by).alias("ac_year"), "row_count", "distinct_rows",
              (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
              "distinct_keys", "conflicting_keys")
+
+
+def row_counts(frames: Mapping[str, DataFrame], name_col: str = "table_name") -> DataFrame:
+    """Row count of each named frame, one row per frame, counted in parallel jobs of one plan."""
+    out = None
+    for name, df in frames.items():
+        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias(name_col), F.col("row_count").cast("bigint").alias("row_count"))
+        out = part if out is None else out.unionByName(part)
+    return out

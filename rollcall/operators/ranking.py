@@ -38,15 +38,16 @@ def top_k(df: DataFrame, metric: str, keys: Sequence[str], k: int = 5,
 
 
 def bottom_fraction(df: DataFrame, metric: str, keys: Sequence[str], fraction: float = 0.1,
-                    rank_col: str = "rank") -> DataFrame:
+                    rank_col: str = "rank", below: float | None = None) -> DataFrame:
     """The lowest ``ceil(n * fraction)`` rows by ``metric`` among its non-NULL values.
 
     ``n`` is counted first (one small action); the fraction is applied in
-    exact decimal arithmetic, so 30 rows at 0.1 keep exactly 3.
+    exact decimal arithmetic, so 30 rows at 0.1 keep exactly 3. With
+    ``below``, only the selected rows whose metric is also under that value
+    are kept (ranks are those of the whole bottom fraction).
     """
     valid = df.where(F.col(metric).isNotNull())
     n = valid.count()
     k = math.ceil(Fraction(str(fraction)) * n)
-    if k == 0:
-        return top_k(valid.limit(0), metric, keys, 0, descending=False, rank_col=rank_col)
-    return top_k(valid, metric, keys, k, descending=False, rank_col=rank_col)
+    out = top_k(valid.limit(0) if k == 0 else valid, metric, keys, k, descending=False, rank_col=rank_col)
+    return out if below is None else out.where(F.col(metric) < F.lit(below))

@@ -167,10 +167,14 @@ def bottom_infra_districts(rollup: DataFrame, k: int = 5) -> DataFrame:
     return top_k(rollup, "avg_infra_score_23", list(DISTRICT), k, descending=False)
 
 
-def infra_action_zones(rollup: DataFrame, fraction: float = 0.1) -> DataFrame:
-    """The bottom ``fraction`` of districts by mean infrastructure score."""
+def infra_action_zones(rollup: DataFrame, fraction: float = 0.1, below: float | None = None) -> DataFrame:
+    """The bottom ``fraction`` of districts by mean infrastructure score.
+
+    ``below`` optionally also requires the score to be under a threshold
+    (for example 1.5 of 7).
+    """
     return bottom_fraction(rollup.select(*DISTRICT, "avg_infra_score_23"), "avg_infra_score_23",
-                           list(DISTRICT), fraction)
+                           list(DISTRICT), fraction, below=below)
 
 
 def district_girls_transition(cohort: DataFrame) -> DataFrame:

@@ -168,14 +168,7 @@ def school_year_enrolment(census: Census) -> DataFrame:
                  F.sum(girls_total()).alias("total_girls")))
 
 
-def school_enrolment(census: Census) -> DataFrame:
-    """Both periods side by side, one row per school with any social row.
-
-    Columns ``has_23``/``has_24`` tell whether the school has social rows in
-    the base/next period; per-period sums are NULL for a period without rows.
-    Grade sums (NULL as 0) cover the cohort grades: 8 and 10 in the base
-    period, 9 and 11 in the next.
-    """
+def _enrolment_measures() -> tuple[dict, dict, dict]:
     measures = {
         "total_enr": boys_total() + girls_total(),
         "total_boys": boys_total(),
@@ -183,6 +176,41 @@ def school_enrolment(census: Census) -> DataFrame:
     }
     base_cells = {f"c{g}_{s}": zero_if_null(f"c{g}_{s}") for g in (8, 10) for s in "bg"}
     next_cells = {f"c{g}_{s}": zero_if_null(f"c{g}_{s}") for g in (9, 11) for s in "bg"}
+    return measures, base_cells, next_cells
+
+
+def school_item_enrolment(census: Census) -> DataFrame:
+    """Both periods side by side per school and social category (``item_id``).
+
+    The common input of both facts: the segment fact rolls it up to school,
+    the cohort fact reads it directly. A batch run that builds both facts
+    materializes it once, so the enrolment table is de-duplicated only once.
+    Columns as in :func:`school_enrolment`, plus ``item_id``.
+    """
+    measures, base_cells, next_cells = _enrolment_measures()
+    return period_sums(
+        social_rows(census), keys=["pseudocode", "item_id"],
+        periods={BASE: census.base_year, NEXT: census.next_year},
+        measures=measures, only={BASE: base_cells, NEXT: next_cells},
+    )
+
+
+def school_enrolment(census: Census, items: DataFrame | None = None) -> DataFrame:
+    """Both periods side by side, one row per school with any social row.
+
+    Columns ``has_23``/``has_24`` tell whether the school has social rows in
+    the base/next period; per-period sums are NULL for a period without rows.
+    Grade sums (NULL as 0) cover the cohort grades: 8 and 10 in the base
+    period, 9 and 11 in the next. When ``items`` (the output of
+    :func:`school_item_enrolment`) is given, the school rows are rolled up
+    from it instead of from the enrolment table.
+    """
+    if items is not None:
+        sums = [c for c in items.columns if c not in ("pseudocode", "item_id", f"has_{BASE}", f"has_{NEXT}")]
+        return items.groupBy("pseudocode").agg(
+            F.max(f"has_{BASE}").alias(f"has_{BASE}"), F.max(f"has_{NEXT}").alias(f"has_{NEXT}"),
+            *[F.sum(c).alias(c) for c in sums])
+    measures, base_cells, next_cells = _enrolment_measures()
     return period_sums(
         social_rows(census), keys=["pseudocode"],
         periods={BASE: census.base_year, NEXT: census.next_year},

@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import zero_if_null
 from rollcall.functions.ratios import capped_ratio
-from rollcall.operators.periods import period_sums
-from rollcall.plans.census import BASE, NEXT, profile_rows, social_category, social_rows
+from rollcall.plans.census import BASE, NEXT, profile_rows, school_item_enrolment, social_category
 from rollcall.sources.schemas import COHORT_COUNTS, COHORT_FACT
 from rollcall.sources.tables import Census
 
@@ -29,21 +27,22 @@ TRANSITIONS = (
 )
 
 
-def school_category_cohorts(census: Census) -> DataFrame:
+def school_category_cohorts(census: Census, items: DataFrame | None = None) -> DataFrame:
     """Per school and social category: base grades 8/10 and next grades 9/11 by gender.
 
     One pass of conditional aggregation pairs the two years; a pair seen in
-    only one year has NULL for the other year's cells.
+    only one year has NULL for the other year's cells. ``items`` may supply
+    the shared per-school-and-category enrolment already computed.
     """
+    items = school_item_enrolment(census) if items is None else items
     gender = {"b": "boys", "g": "girls"}
-    base = {f"enr_c{g}_{gender[s]}": zero_if_null(f"c{g}_{s}") for g in (8, 10) for s in "bg"}
-    nxt = {f"enr_c{g}_{gender[s]}": zero_if_null(f"c{g}_{s}") for g in (9, 11) for s in "bg"}
-    return period_sums(social_rows(census), keys=["pseudocode", "item_id"],
-                       periods={BASE: census.base_year, NEXT: census.next_year},
-                       measures={}, only={BASE: base, NEXT: nxt})
+    cells = [(f"c{g}_{s}_{p}", f"enr_c{g}_{gender[s]}_{p}")
+             for g, p in ((8, BASE), (9, NEXT), (10, BASE), (11, NEXT)) for s in "bg"]
+    return items.select("pseudocode", "item_id", *[F.col(src).alias(dst) for src, dst in cells])
 
 
-def cohort_transitions(census: Census, missing_as_zero: bool = False) -> DataFrame:
+def cohort_transitions(census: Census, missing_as_zero: bool = False,
+                       items: DataFrame | None = None) -> DataFrame:
     """Build the cohort fact.
 
     Only schools with a base-year profile row count, and geography comes from
@@ -51,7 +50,7 @@ def cohort_transitions(census: Census, missing_as_zero: bool = False) -> DataFra
     reports a 100% rate (the published convention); ``missing_as_zero``
     counts a missing side as zero pupils instead.
     """
-    pairs = school_category_cohorts(census)
+    pairs = school_category_cohorts(census, items)
     geo = profile_rows(census, census.base_year).select(
         "pseudocode", "state", "district", "rural_urban_label")
     counts = (pairs.join(geo, "pseudocode")

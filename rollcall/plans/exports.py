@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rollcall.plans.census import school_item_enrolment
 from rollcall.plans.cohort import cohort_transitions
 from rollcall.plans.segment import district_policy_indicators
+from rollcall.session import materialize
 from rollcall.sources import schemas
 from rollcall.sources.csv_export import read_csv_export, write_csv_export
 from rollcall.sources.tables import Census
@@ -56,13 +58,18 @@ def run_exports(census: Census, output: str) -> ExportRun:
     """Build the two facts and the lookup from ``census`` and write them under ``output``.
 
     Each export replaces an earlier one, so a rerun over the same input gives
-    the same files' rows. Row counts are observed during the writes.
+    the same files' rows. Row counts are observed during the writes. The
+    per-school-and-category enrolment that both facts read is computed once
+    and checkpointed, so the enrolment table is scanned and de-duplicated
+    once for the whole run.
     """
     start = time.monotonic()
+    items = materialize(school_item_enrolment(census))
     counts = {
-        SEGMENT_EXPORT: write_csv_export(district_policy_indicators(census),
+        SEGMENT_EXPORT: write_csv_export(district_policy_indicators(census, items),
                                          export_path(output, SEGMENT_EXPORT)),
-        COHORT_EXPORT: write_csv_export(cohort_transitions(census), export_path(output, COHORT_EXPORT)),
+        COHORT_EXPORT: write_csv_export(cohort_transitions(census, items=items),
+                                        export_path(output, COHORT_EXPORT)),
         LOOKUP_EXPORT: write_csv_export(state_lookup(census), export_path(output, LOOKUP_EXPORT),
                                         single_file=True),
     }

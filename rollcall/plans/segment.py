@@ -66,12 +66,13 @@ def profile_sides(census: Census) -> DataFrame:
     return rows.groupBy("pseudocode").agg(*aggs)
 
 
-def school_sides(census: Census) -> DataFrame:
+def school_sides(census: Census, items: DataFrame | None = None) -> DataFrame:
     """One row per school with its base and next side eligibility, keys and measures.
 
     All inputs are partitioned by ``pseudocode``, so the joins add no shuffle.
+    ``items`` may supply the shared per-school-and-category enrolment.
     """
-    enr = school_enrolment(census).select(
+    enr = school_enrolment(census, items).select(
         "pseudocode", "has_23", "has_24", "total_enr_23", "total_boys_23", "total_girls_23",
         "total_enr_24", "total_boys_24", "total_girls_24")
     fac = facility_rows(census, census.base_year).withColumn("has_facility", F.lit(True))
@@ -105,7 +106,7 @@ def base_schools(census: Census) -> DataFrame:
     return side_rows(school_sides(census).withColumn("next_side", F.lit(False))).drop("side")
 
 
-def segment_fact(census: Census, null_safe: bool = False) -> DataFrame:
+def segment_fact(census: Census, null_safe: bool = False, items: DataFrame | None = None) -> DataFrame:
     """Build the segment fact.
 
     Growth is computed before zero-filling, so a segment that vanishes in the
@@ -113,7 +114,7 @@ def segment_fact(census: Census, null_safe: bool = False) -> DataFrame:
     equality (default) a segment with a NULL key value appears as two
     half-filled rows; ``null_safe`` pairs them into one.
     """
-    rows = side_rows(school_sides(census))
+    rows = side_rows(school_sides(census, items))
     if null_safe:
         split = F.lit(None).cast("string")
     else:
@@ -160,9 +161,9 @@ def segment_fact(census: Census, null_safe: bool = False) -> DataFrame:
     return sides.select(*out)
 
 
-def district_policy_indicators(census: Census) -> DataFrame:
+def district_policy_indicators(census: Census, items: DataFrame | None = None) -> DataFrame:
     """The published segment fact (plain key equality)."""
-    return segment_fact(census)
+    return segment_fact(census, items=items)
 
 
 def segment_fact_null_safe(census: Census) -> DataFrame:

@@ -48,6 +48,11 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(schema).parquet(path)
 
 
+def lookup_from_rows(spark: SparkSession, rows: list[tuple[str, float]]) -> DataFrame:
+    """A state lookup (``state``, ``child_anemia_rate_pct``) from caller-supplied values."""
+    return spark.createDataFrame(rows, schemas.STATE_ANEMIA)
+
+
 @dataclass(frozen=True)
 class Census:
     """The census tables of one load, with the two periods being compared.
