@@ -15,6 +15,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import materialize
+
 
 # Digits a floating-point metric is rounded to for ordering only, so that
 # values that are mathematically equal but summed in a different order
@@ -41,12 +43,14 @@ def bottom_fraction(df: DataFrame, metric: str, keys: Sequence[str], fraction: f
                     rank_col: str = "rank", below: float | None = None) -> DataFrame:
     """The lowest ``ceil(n * fraction)`` rows by ``metric`` among its non-NULL values.
 
-    ``n`` is counted first (one small action); the fraction is applied in
+    ``n`` is counted first (one small action over the checkpointed input); the fraction is applied in
     exact decimal arithmetic, so 30 rows at 0.1 keep exactly 3. With
     ``below``, only the selected rows whose metric is also under that value
     are kept (ranks are those of the whole bottom fraction).
     """
-    valid = df.where(F.col(metric).isNotNull())
+    # Counting and ranking read the same checkpointed rows, so the plan that
+    # produced them runs once.
+    valid = materialize(df.where(F.col(metric).isNotNull()))
     n = valid.count()
     k = math.ceil(Fraction(str(fraction)) * n)
     out = top_k(valid.limit(0) if k == 0 else valid, metric, keys, k, descending=False, rank_col=rank_col)

@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.session import materialize
+
 ColumnOrName = Column | str
 
 
@@ -109,7 +111,7 @@ def bootstrap_trend_band(df: DataFrame, x: str, y: str, keys: Sequence[str],
     Returns ``x``, ``fit`` (the full-sample line), ``lower``, ``upper`` and
     ``replicates`` (the replicates with a defined slope).
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*keys, x, y)
+    pairs = materialize(df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*keys, x, y))
     span = pairs.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     if span is None or span["lo"] is None:
         return pairs.sparkSession.createDataFrame(

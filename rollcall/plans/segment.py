@@ -97,7 +97,9 @@ def _side(tag: str, keep_base: bool) -> Column:
 def side_rows(schools: DataFrame) -> DataFrame:
     """A base row for each base-side school and a next row for each next-side school."""
     both = F.array(F.when(F.col("base_side"), _side("b", True)), F.when(F.col("next_side"), _side("n", False)))
-    return (schools.select(F.explode(F.filter(both, lambda s: s.isNotNull())).alias("s"))
+    return (schools.where(F.col("base_side") | F.col("next_side"))
+            .select(F.explode(both).alias("s"))
+            .where(F.col("s").isNotNull())
             .select("s.*"))
 
 
