@@ -1,6 +1,10 @@
 """Command line: the batch export run.
 
     python -m rollcall --input DIR --output DIR [--base-year 2023-24] [--next-year 2024-25]
+    python -m rollcall --base-input DIR --next-input DIR [--lookup DIR] --output DIR
+
+The first form reads one multi-year export (``<DIR>/<table>.parquet``); the
+second reads one folder per academic year (``<DIR>/<table>_parquet``).
 
 Reads the census tables under ``--input``, writes the segment fact, the
 cohort fact and the state lookup as headed CSV exports under ``--output``
@@ -23,7 +27,10 @@ from rollcall.sources.tables import BASE_YEAR, NEXT_YEAR, Census, MissingInputEr
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="rollcall", description=__doc__.splitlines()[0])
-    p.add_argument("--input", required=True, help="folder holding <table>.parquet for each census table")
+    p.add_argument("--input", help="folder holding <table>.parquet for each census table, all years")
+    p.add_argument("--base-input", help="folder holding the base year's <table>_parquet folders")
+    p.add_argument("--next-input", help="folder holding the next year's <table>_parquet folders")
+    p.add_argument("--lookup", help="folder holding state_anemia.parquet (with --base-input)")
     p.add_argument("--output", required=True, help="folder the three CSV exports are written under")
     p.add_argument("--base-year", default=BASE_YEAR)
     p.add_argument("--next-year", default=NEXT_YEAR)
@@ -32,10 +39,17 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
+    if not args.input and not (args.base_input and args.next_input):
+        print("give --input, or both --base-input and --next-input", file=sys.stderr)
+        return 2
     start = time.monotonic()
     spark = SparkSession.builder.appName("rollcall-census-exports").getOrCreate()
     try:
-        census = Census.read(spark, args.input, base_year=args.base_year, next_year=args.next_year)
+        if args.input:
+            census = Census.read(spark, args.input, base_year=args.base_year, next_year=args.next_year)
+        else:
+            census = Census.read_periods(spark, args.base_input, args.next_input, base_year=args.base_year,
+                                         next_year=args.next_year, lookup_root=args.lookup)
         run = run_exports(census, args.output)
         for name, rows in sorted(run.row_counts.items()):
             print(f"{name}: {rows} rows -> {run.path(name)}")

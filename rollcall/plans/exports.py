@@ -70,9 +70,10 @@ def run_exports(census: Census, output: str) -> ExportRun:
                                          export_path(output, SEGMENT_EXPORT)),
         COHORT_EXPORT: write_csv_export(cohort_transitions(census, items=items),
                                         export_path(output, COHORT_EXPORT)),
-        LOOKUP_EXPORT: write_csv_export(state_lookup(census), export_path(output, LOOKUP_EXPORT),
-                                        single_file=True),
     }
+    if census.state_anemia is not None:
+        counts[LOOKUP_EXPORT] = write_csv_export(state_lookup(census), export_path(output, LOOKUP_EXPORT),
+                                                 single_file=True)
     return ExportRun(output, counts, time.monotonic() - start)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.sources import schemas
@@ -91,6 +92,46 @@ class Census:
             next_year=next_year,
         )
 
+    @classmethod
+    def read_periods(cls, spark: SparkSession, base_dir: str, next_dir: str,
+                     base_year: str = BASE_YEAR, next_year: str = NEXT_YEAR,
+                     table_pattern: str = "{name}_parquet", lookup_root: str | None = None) -> "Census":
+        """Scan a census delivered as one folder per academic year.
+
+        Each period folder holds the four school tables under
+        ``table_pattern`` (by default ``<table>_parquet``). Rows get the
+        folder's year as ``ac_year`` when the files carry none, and the two
+        periods are stacked by column name, so every recipe sees the same
+        shape as a single multi-year export.
+        """
+        frames = {}
+        for name in ("profile1", "facility", "teacher", "enroll1"):
+            parts = []
+            for folder, year in ((base_dir, base_year), (next_dir, next_year)):
+                path = f"{folder.rstrip('/')}/{table_pattern.format(name=name)}"
+                try:
+                    present = spark.read.parquet(path).columns
+                except Exception as err:  # the path does not exist or is not Parquet
+                    raise MissingInputError(f"cannot read table {name!r} at {path}: {err}") from err
+                optional = {"teacher": ("female", "male")}.get(name, ())
+                needed = [c for c in schemas.REQUIRED_COLUMNS[name] if c != "ac_year" and c not in optional]
+                missing = [c for c in needed if c not in present]
+                if name == "teacher" and "female" not in present and "male" not in present:
+                    missing.append("female or male")
+                if missing:
+                    raise MissingInputError(f"table {name!r} at {path} lacks columns {missing}")
+                schema = T.StructType([f for f in schemas.TABLE_SCHEMAS[name].fields
+                                       if f.name in present])
+                df = spark.read.schema(schema).parquet(path)
+                if "ac_year" not in present:
+                    df = df.withColumn("ac_year", F.lit(year))
+                parts.append(df)
+            frames[name] = parts[0].unionByName(parts[1], allowMissingColumns=True)
+        lookup = read_table(spark, lookup_root, "state_anemia") if lookup_root else None
+        return cls(profile=frames["profile1"], facility=frames["facility"], teacher=frames["teacher"],
+                   enroll=frames["enroll1"], state_anemia=lookup, base_year=base_year,
+                   next_year=next_year)
+
     def with_tables(self, **frames: DataFrame) -> "Census":
         """A copy with some tables replaced, e.g. a teacher table without ``female``."""
         return replace(self, **frames)

@@ -67,3 +67,21 @@ def test_missing_column_is_reported(spark, scratch):
         spark.read.parquet(f"{scratch}/in/{name}.parquet").write.parquet(f"{scratch}/bad/{name}.parquet")
     with pytest.raises(MissingInputError, match="internet"):
         Census.read(spark, f"{scratch}/bad")
+
+
+def test_per_period_folders_read_like_one_export(spark, scratch):
+    from pyspark.sql import functions as F
+
+    census_rows.write_tables(spark, f"{scratch}/in")
+    whole = Census.read(spark, f"{scratch}/in")
+    for name in ("profile1", "facility", "teacher", "enroll1"):
+        df = spark.read.parquet(f"{scratch}/in/{name}.parquet")
+        for year, folder in (("2023-24", "y23"), ("2024-25", "y24")):
+            part = df.where(F.col("ac_year") == year)
+            if name == "enroll1":
+                part = part.drop("ac_year")  # a per-year delivery may omit the year column
+            part.write.parquet(f"{scratch}/{folder}/{name}_parquet")
+    periods = Census.read_periods(spark, f"{scratch}/y23", f"{scratch}/y24", lookup_root=f"{scratch}/in")
+    a = segment.district_policy_indicators(whole)
+    b = segment.district_policy_indicators(periods)
+    assert_same_rows(b, a.columns, [tuple(r) for r in a.collect()], rel=0.0)
