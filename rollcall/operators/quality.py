@@ -48,11 +48,12 @@ def no_value_without(value: str, denominator: Column) -> tuple[Column, Column]:
 def key_profile(df: DataFrame, table: str, keys: list[str], by: str = "ac_year") -> DataFrame:
     """Rows, exact repeats, keys and keys with conflicting rows per ``by`` value.
 
-    Whole rows are counted first (spread over all columns, so a hot key is
-    split across tasks), then per key with map-side partial aggregation.
+    Whole rows are counted first (hash-partitioned on all columns, so a hot
+    key is split across tasks, with no map-side pass over near-unique rows),
+    then per key with map-side partial aggregation.
     NULL is a value in keys.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct.groupBy(by, *keys).agg(F.count(F.lit(1)).alias("_versions"),
                                               F.sum("_copies").alias("_rows"))
     return per_key.groupBy(by).agg(

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import decode, flag_equals, flag_positive, row_sum, score, zero_if_null
+from rollcall.operators.copies import drop_exact_copies
 from rollcall.operators.periods import period_sums
 from rollcall.sources.schemas import BOYS_CELLS, ENROLMENT_CELLS, GIRLS_CELLS
 from rollcall.sources.tables import Census
@@ -153,7 +154,7 @@ def teacher_rows(census: Census, year: str) -> DataFrame:
 
 def social_rows(census: Census) -> DataFrame:
     """Social-category enrolment rows of both periods, exact copies removed."""
-    return census.enroll.where(in_periods(census) & is_social_row()).distinct()
+    return drop_exact_copies(census.enroll.where(in_periods(census) & is_social_row()))
 
 
 def school_year_enrolment(census: Census) -> DataFrame:

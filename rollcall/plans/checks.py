@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.copies import drop_exact_copies
 from rollcall.operators.quality import CHECK_SCHEMA, in_domain, key_profile, no_value_without, run_checks, within
 from rollcall.plans.census import in_periods
 from rollcall.plans.exports import EXPORT_SCHEMAS, ExportRun, export_path
@@ -61,7 +62,7 @@ def key_uniqueness_check(census: Census) -> DataFrame:
 
 def check_teacher_gender_totals(census: Census) -> DataFrame:
     """How often gender counts disagree with the total, and where the derived female count is negative."""
-    rows = census.teacher.where(in_periods(census)).distinct()
+    rows = drop_exact_copies(census.teacher.where(in_periods(census)))
     total, female, male = F.col("total_tch"), F.col("female"), F.col("male")
     complete = total.isNotNull() & female.isNotNull() & male.isNotNull()
     derived = F.coalesce(total, F.lit(0)) - F.coalesce(male, F.lit(0))
@@ -73,9 +74,9 @@ def check_teacher_gender_totals(census: Census) -> DataFrame:
 
 def check_code_domains(census: Census) -> DataFrame:
     """NULLs and undocumented values in coded columns, per table.column."""
-    profile = census.profile.where(in_periods(census)).distinct()
-    facility = census.facility.where(in_periods(census)).distinct()
-    enroll = census.enroll.where(in_periods(census)).distinct()
+    profile = drop_exact_copies(census.profile.where(in_periods(census)))
+    facility = drop_exact_copies(census.facility.where(in_periods(census)))
+    enroll = drop_exact_copies(census.enroll.where(in_periods(census)))
     yes_no = (1, 2)
     social = F.col("item_group") == 1
     parts = [

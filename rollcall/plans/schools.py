@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import decode_groups, flag_equals, flag_positive, row_sum
 from rollcall.functions.ratios import capped_ratio, guarded_ratio, plain_ratio
+from rollcall.operators.copies import drop_exact_copies
 from rollcall.operators.stats import approx_quantiles, pearson
 from rollcall.plans.census import (BASE, BELOW_POVERTY_LINE_ITEM, ECONOMICALLY_WEAKER_ITEM,
                                    INFRA_CODE_FLAGS, INFRA_TOILET_COUNTS, NEXT, boys_total,
@@ -174,7 +175,7 @@ def socioeconomic_enrolment(census: Census) -> DataFrame:
     bpl, ews = BELOW_POVERTY_LINE_ITEM, ECONOMICALLY_WEAKER_ITEM
     wanted = is_social_row() | F.col("item_id").isin(bpl, ews)
     total = row_sum(ENROLMENT_CELLS)
-    per_school = (census.enroll.where(in_periods(census) & wanted).distinct()
+    per_school = (drop_exact_copies(census.enroll.where(in_periods(census) & wanted))
                   .groupBy(*KEYS)
                   .agg(F.sum(F.when(F.col("item_id") == bpl, total)).alias("bpl"),
                        F.sum(F.when(F.col("item_id") == ews, total)).alias("ews"),
