@@ -32,6 +32,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--next-input", help="folder holding the next year's <table>_parquet folders")
     p.add_argument("--lookup", help="folder holding state_anemia.parquet (with --base-input)")
     p.add_argument("--output", required=True, help="folder the three CSV exports are written under")
+    p.add_argument("--spark-ui", action="store_true", help="start Spark's web UI (off by default)")
     p.add_argument("--base-year", default=BASE_YEAR)
     p.add_argument("--next-year", default=NEXT_YEAR)
     return p.parse_args(argv)
@@ -43,7 +44,9 @@ def main(argv: list[str] | None = None) -> int:
         print("give --input, or both --base-input and --next-input", file=sys.stderr)
         return 2
     start = time.monotonic()
-    spark = SparkSession.builder.appName("rollcall-census-exports").getOrCreate()
+    spark = (SparkSession.builder.appName("rollcall-census-exports")
+             .config("spark.ui.enabled", "true" if args.spark_ui else "false")
+             .getOrCreate())
     try:
         if args.input:
             census = Census.read(spark, args.input, base_year=args.base_year, next_year=args.next_year)

@@ -9,6 +9,8 @@ session's shared checkpoint folder and return what was written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans import analyses, checks, cohort, exports, measures, schools, segment
@@ -21,11 +23,30 @@ def _census(spark: SparkSession, root: str, with_lookup: bool = False) -> Census
     return Census.read(spark, root, with_lookup=with_lookup)
 
 
+LOG = logging.getLogger("rollcall")
+
+
 def _facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     census = _census(spark, root)
     return segment.district_policy_indicators(census), cohort.cohort_transitions(census)
 
 
+def _segment(spark: SparkSession, root: str) -> DataFrame:
+    return segment.district_policy_indicators(_census(spark, root))
+
+
+def _cohort(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.cohort_transitions(_census(spark, root))
+
+
+def _export(spark: SparkSession, facts: DataFrame, export: str) -> DataFrame:
+    """Write one fact as its headed CSV export in a new folder and return the rows read back."""
+    out = scratch_dir(spark, export)
+    rows = exports.write_csv_export(facts, exports.export_path(out, export))
+    LOG.info("wrote %d rows to %s", rows, exports.export_path(out, export))
+    return exports.read_export(spark, out, export)
+
+
 # ------------------------------------------------------------------- facts
 
 def school_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -33,11 +54,13 @@ def school_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def district_policy_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return segment.district_policy_indicators(_census(spark, root))
+    """Build the segment fact, write it as its CSV export and return the written rows."""
+    return _export(spark, _segment(spark, root), exports.SEGMENT_EXPORT)
 
 
 def cohort_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.cohort_transitions(_census(spark, root))
+    """Build the cohort fact, write it as its CSV export and return the written rows."""
+    return _export(spark, _cohort(spark, root), exports.COHORT_EXPORT)
 
 
 def segment_fact_null_safe(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +76,7 @@ def cohort_transitions_zero_missing(spark: SparkSession, root: str) -> DataFrame
 
 
 def segment_ptr(spark: SparkSession, root: str) -> DataFrame:
-    return segment.segment_ptr(district_policy_indicators(spark, root))
+    return segment.segment_ptr(_segment(spark, root))
 
 
 # ----------------------------------------------------------------- exports
@@ -88,7 +111,7 @@ def school_enrolment_stream(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- analyses
 
 def state_transition_rates(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.state_transition_rates(cohort_transitions(spark, root))
+    return analyses.state_transition_rates(_cohort(spark, root))
 
 
 def top_states_girls_transition(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +123,7 @@ def bottom_states_girls_transition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def social_transition_rates(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.social_transition_rates(cohort_transitions(spark, root))
+    return analyses.social_transition_rates(_cohort(spark, root))
 
 
 def social_transition_long(spark: SparkSession, root: str) -> DataFrame:
@@ -108,15 +131,15 @@ def social_transition_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def national_transition_rates(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.national_transition_rates(cohort_transitions(spark, root))
+    return analyses.national_transition_rates(_cohort(spark, root))
 
 
 def rural_urban_transition_rates(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.rural_urban_transition_rates(cohort_transitions(spark, root))
+    return analyses.rural_urban_transition_rates(_cohort(spark, root))
 
 
 def social_transition_gap(spark: SparkSession, root: str) -> DataFrame:
-    facts = materialize(cohort_transitions(spark, root))
+    facts = materialize(_cohort(spark, root))
     return analyses.social_transition_gap(analyses.social_transition_rates(facts),
                                           analyses.national_transition_rates(facts))
 
@@ -138,11 +161,11 @@ def toilet_trend_bootstrap_band(spark: SparkSession, root: str) -> DataFrame:
 
 
 def national_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.national_summary(district_policy_indicators(spark, root))
+    return analyses.national_summary(_segment(spark, root))
 
 
 def district_infra_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.district_infra_rollup(district_policy_indicators(spark, root))
+    return analyses.district_infra_rollup(_segment(spark, root))
 
 
 def bottom_infra_districts(spark: SparkSession, root: str) -> DataFrame:
@@ -154,16 +177,16 @@ def infra_action_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transition_action_zones(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.transition_action_zones(cohort_transitions(spark, root))
+    return analyses.transition_action_zones(_cohort(spark, root))
 
 
 def rural_gender_gap(spark: SparkSession, root: str) -> DataFrame:
-    facts = materialize(cohort_transitions(spark, root))
+    facts = materialize(_cohort(spark, root))
     return analyses.rural_gender_gap(facts, analyses.transition_action_zones(facts))
 
 
 def rural_urban_infra_gap(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.rural_urban_infra_gap(district_policy_indicators(spark, root))
+    return analyses.rural_urban_infra_gap(_segment(spark, root))
 
 
 def infra_outcome_correlations(spark: SparkSession, root: str) -> DataFrame:
@@ -196,46 +219,46 @@ def policy_headline_figures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pupil_classroom_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.pupil_classroom_ratio(district_policy_indicators(spark, root))
+    return analyses.pupil_classroom_ratio(_segment(spark, root))
 
 
 def weighted_infra_action_zones(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.weighted_infra_action_zones(district_policy_indicators(spark, root))
+    return analyses.weighted_infra_action_zones(_segment(spark, root))
 
 
 # ---------------------------------------------------------------- measures
 
 def measure_ptr(spark: SparkSession, root: str) -> DataFrame:
-    return measures.evaluate(district_policy_indicators(spark, root), "ptr", measures.ptr(), ["state"])
+    return measures.evaluate(_segment(spark, root), "ptr", measures.ptr(), ["state"])
 
 
 def measure_girls_transition_8_9(spark: SparkSession, root: str) -> DataFrame:
-    return measures.evaluate(cohort_transitions(spark, root), "girls_transition_8_9",
+    return measures.evaluate(_cohort(spark, root), "girls_transition_8_9",
                              measures.girls_transition_8_9(), ["state", "district"])
 
 
 def measure_girls_transition_10_11(spark: SparkSession, root: str) -> DataFrame:
-    return measures.evaluate(cohort_transitions(spark, root), "girls_transition_10_11",
+    return measures.evaluate(_cohort(spark, root), "girls_transition_10_11",
                              measures.girls_transition_10_11(), ["state"])
 
 
 def measure_pct_electricity(spark: SparkSession, root: str) -> DataFrame:
-    return measures.evaluate(district_policy_indicators(spark, root), "pct_electricity",
+    return measures.evaluate(_segment(spark, root), "pct_electricity",
                              measures.pct_electricity(), ["state", "rural_urban_label"])
 
 
 def measure_pct_girls_toilet(spark: SparkSession, root: str) -> DataFrame:
-    return measures.evaluate(district_policy_indicators(spark, root), "pct_girls_toilet",
+    return measures.evaluate(_segment(spark, root), "pct_girls_toilet",
                              measures.pct_girls_toilet(), ["state", "district"])
 
 
 def measure_enrolment_growth(spark: SparkSession, root: str) -> DataFrame:
-    return measures.evaluate(district_policy_indicators(spark, root), "enrolment_growth",
+    return measures.evaluate(_segment(spark, root), "enrolment_growth",
                              measures.enrolment_growth(), ["state", "school_category"])
 
 
 def measure_weighted_infra(spark: SparkSession, root: str) -> DataFrame:
-    return measures.evaluate(district_policy_indicators(spark, root), "weighted_infra",
+    return measures.evaluate(_segment(spark, root), "weighted_infra",
                              measures.weighted_infra(), ["state", "district"])
 
 
@@ -298,7 +321,7 @@ def check_export_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_rate_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_rate_bounds(cohort_transitions(spark, root))
+    return checks.check_rate_bounds(_cohort(spark, root))
 
 
 def check_zero_denominator(spark: SparkSession, root: str) -> DataFrame:

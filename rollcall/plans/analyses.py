@@ -290,16 +290,21 @@ def anemia_retention_trend(joined: DataFrame) -> DataFrame:
 
 
 def anemia_lookup_coverage(states: DataFrame, lookup: DataFrame) -> DataFrame:
-    """State names the anemia join drops, from either side, as stored."""
-    census = states.select("state").distinct()
-    lk = lookup.select("state").distinct()
-    census_only = (census.join(lk.select(F.upper("state").alias("_u")),
-                               F.upper(census["state"]) == F.col("_u"), "left_anti")
-                   .select("state", F.lit("census_only").alias("side")))
-    lookup_only = (lk.join(census.select(F.upper("state").alias("_u")),
-                           F.upper(lk["state"]) == F.col("_u"), "left_anti")
-                   .select("state", F.lit("lookup_only").alias("side")))
-    return census_only.unionByName(lookup_only)
+    """State names the anemia join drops, from either side, as stored.
+
+    One full outer join of the distinct names of both sides on the
+    upper-cased name; a row without a partner is a dropped name.
+    """
+    census = states.select(F.col("state").alias("census_state"), F.upper("state").alias("_key")).distinct()
+    lk = lookup.select(F.col("state").alias("lookup_state"), F.upper("state").alias("_key")).distinct()
+    unmatched = (F.when(F.col("lookup_state").isNull(),
+                        F.struct(F.col("census_state").alias("state"), F.lit("census_only").alias("side")))
+                 .when(F.col("census_state").isNull(),
+                       F.struct(F.col("lookup_state").alias("state"), F.lit("lookup_only").alias("side"))))
+    return (census.join(lk, "_key", "full")
+            .select(unmatched.alias("u"))
+            .where(F.col("u").isNotNull())
+            .select("u.state", "u.side"))
 
 
 # ----------------------------------------------------------- headline table

@@ -7,9 +7,11 @@ import inspect
 import pytest
 
 from rollcall import jobs
+from rollcall.plans import cohort, segment
+from rollcall.sources.tables import Census
 from tests.conftest import data_dir
 
-SKIP = {"census_export_run", "check_export_integrity", "state_anemia_export", "export_csv_readback",
+SKIP = {"census_export_run", "district_policy_indicators", "cohort_transitions", "check_export_integrity", "state_anemia_export", "export_csv_readback",
         "school_enrolment_stream", "toilet_trend_bootstrap_band", "social_transition_gap",
         "infra_action_zones", "transition_action_zones", "rural_gender_gap", "policy_headline_figures"}
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -28,7 +30,7 @@ def test_no_python_and_no_cartesian(spark, name):
 
 
 def test_enrolment_filters_pushed_to_scan(spark):
-    df = jobs.cohort_transitions(spark, str(data_dir() / "sf0.001"))
+    df = cohort.cohort_transitions(Census.read(spark, str(data_dir() / "sf0.001")))
     text = plan(df)
     scan = [line for line in text.splitlines() if "enroll1" in line and "PushedFilters" in line]
     assert scan, text
@@ -36,7 +38,7 @@ def test_enrolment_filters_pushed_to_scan(spark):
 
 
 def test_segment_fact_prunes_columns(spark):
-    df = jobs.district_policy_indicators(spark, str(data_dir() / "sf0.001"))
+    df = segment.district_policy_indicators(Census.read(spark, str(data_dir() / "sf0.001")))
     text = plan(df)
     profile_scans = [line for line in text.splitlines() if "profile1" in line and "ReadSchema" in line]
     assert profile_scans and all("block" not in line.split("ReadSchema")[1] for line in profile_scans)
