@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import decode, flag_equals, flag_positive, row_sum, score, zero_if_null
 from rollcall.operators.copies import drop_exact_copies
-from rollcall.operators.periods import period_sums
 from rollcall.sources.schemas import BOYS_CELLS, ENROLMENT_CELLS, GIRLS_CELLS
 from rollcall.sources.tables import Census
 
@@ -169,52 +168,41 @@ def school_year_enrolment(census: Census) -> DataFrame:
                  F.sum(girls_total()).alias("total_girls")))
 
 
-def _enrolment_measures() -> tuple[dict, dict, dict]:
-    measures = {
-        "total_enr": boys_total() + girls_total(),
-        "total_boys": boys_total(),
-        "total_girls": girls_total(),
-    }
-    base_cells = {f"c{g}_{s}": zero_if_null(f"c{g}_{s}") for g in (8, 10) for s in "bg"}
-    next_cells = {f"c{g}_{s}": zero_if_null(f"c{g}_{s}") for g in (9, 11) for s in "bg"}
-    return measures, base_cells, next_cells
+# Cohort grade cells of each period: grades 8 and 10 in the base period,
+# 9 and 11 in the next, boys (b) and girls (g).
+COHORT_CELLS = {BASE: ((8, "b"), (8, "g"), (10, "b"), (10, "g")),
+                NEXT: ((9, "b"), (9, "g"), (11, "b"), (11, "g"))}
 
 
-def school_item_enrolment(census: Census) -> DataFrame:
-    """Both periods side by side per school and social category (``item_id``).
-
-    The common input of both facts: the segment fact rolls it up to school,
-    the cohort fact reads it directly. A batch run that builds both facts
-    materializes it once, so the enrolment table is de-duplicated only once.
-    Columns as in :func:`school_enrolment`, plus ``item_id``.
-    """
-    measures, base_cells, next_cells = _enrolment_measures()
-    return period_sums(
-        social_rows(census), keys=["pseudocode", "item_id"],
-        periods={BASE: census.base_year, NEXT: census.next_year},
-        measures=measures, only={BASE: base_cells, NEXT: next_cells},
-    )
-
-
-def school_enrolment(census: Census, items: DataFrame | None = None) -> DataFrame:
+def school_enrolment(census: Census) -> DataFrame:
     """Both periods side by side, one row per school with any social row.
 
-    Columns ``has_23``/``has_24`` tell whether the school has social rows in
-    the base/next period; per-period sums are NULL for a period without rows.
-    Grade sums (NULL as 0) cover the cohort grades: 8 and 10 in the base
-    period, 9 and 11 in the next. When ``items`` (the output of
-    :func:`school_item_enrolment`) is given, the school rows are rolled up
-    from it instead of from the enrolment table.
+    The common input of both facts. Per period ``p`` (``23`` base, ``24``
+    next): ``has_p`` (any social row), ``total_enr_p``, ``total_boys_p``,
+    ``total_girls_p`` and the cohort grade sums ``c<g>_<b|g>_p`` (NULL as 0),
+    all NULL for a period without rows. Per social category ``i`` (item id):
+    ``has_i<i>`` and the same grade sums ``c<g>_<b|g>_p_i<i>``, NULL where
+    the school has no rows of that category in that period.
+
+    One aggregation by school (combined map-side before its shuffle) gives
+    the segment fact its totals and the cohort fact its per-category cells,
+    and keeps the result partitioned by ``pseudocode`` for the joins that
+    follow. A batch run that builds both facts materializes it once.
     """
-    if items is not None:
-        sums = [c for c in items.columns if c not in ("pseudocode", "item_id", f"has_{BASE}", f"has_{NEXT}")]
-        return items.groupBy("pseudocode").agg(
-            F.max(f"has_{BASE}").alias(f"has_{BASE}"), F.max(f"has_{NEXT}").alias(f"has_{NEXT}"),
-            *[F.sum(c).alias(c) for c in sums])
-    measures, base_cells, next_cells = _enrolment_measures()
-    return period_sums(
-        social_rows(census), keys=["pseudocode"],
-        periods={BASE: census.base_year, NEXT: census.next_year},
-        measures=measures,
-        only={BASE: base_cells, NEXT: next_cells},
-    )
+    item = F.col("item_id")
+    aggs = []
+    for period, year in ((BASE, census.base_year), (NEXT, census.next_year)):
+        in_period = F.col("ac_year") == year
+        aggs += [
+            (F.count_if(in_period) > 0).alias(f"has_{period}"),
+            F.sum(F.when(in_period, boys_total() + girls_total())).alias(f"total_enr_{period}"),
+            F.sum(F.when(in_period, boys_total())).alias(f"total_boys_{period}"),
+            F.sum(F.when(in_period, girls_total())).alias(f"total_girls_{period}"),
+        ]
+        for grade, sex in COHORT_CELLS[period]:
+            cell = zero_if_null(f"c{grade}_{sex}")
+            aggs.append(F.sum(F.when(in_period, cell)).alias(f"c{grade}_{sex}_{period}"))
+            aggs += [F.sum(F.when(in_period & (item == i), cell)).alias(f"c{grade}_{sex}_{period}_i{i}")
+                     for i in SOCIAL_CATEGORIES]
+    aggs += [(F.count_if(item == i) > 0).alias(f"has_i{i}") for i in SOCIAL_CATEGORIES]
+    return social_rows(census).groupBy("pseudocode").agg(*aggs)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.ratios import capped_ratio
-from rollcall.plans.census import BASE, NEXT, profile_rows, school_item_enrolment, social_category
+from rollcall.plans.census import (BASE, COHORT_CELLS, NEXT, SOCIAL_CATEGORIES, profile_rows,
+                                   school_enrolment, social_category)
 from rollcall.sources.schemas import COHORT_COUNTS, COHORT_FACT
 from rollcall.sources.tables import Census
 
@@ -27,22 +28,28 @@ TRANSITIONS = (
 )
 
 
-def school_category_cohorts(census: Census, items: DataFrame | None = None) -> DataFrame:
+def school_category_cohorts(census: Census, enrolment: DataFrame | None = None) -> DataFrame:
     """Per school and social category: base grades 8/10 and next grades 9/11 by gender.
 
-    One pass of conditional aggregation pairs the two years; a pair seen in
-    only one year has NULL for the other year's cells. ``items`` may supply
-    the shared per-school-and-category enrolment already computed.
+    Unpacks the per-category columns of the per-school enrolment; a category
+    seen in only one year has NULL for the other year's cells. The rows stay
+    partitioned by ``pseudocode``. ``enrolment`` may supply the per-school
+    enrolment already computed.
     """
-    items = school_item_enrolment(census) if items is None else items
+    enrolment = school_enrolment(census) if enrolment is None else enrolment
     gender = {"b": "boys", "g": "girls"}
-    cells = [(f"c{g}_{s}_{p}", f"enr_c{g}_{gender[s]}_{p}")
-             for g, p in ((8, BASE), (9, NEXT), (10, BASE), (11, NEXT)) for s in "bg"]
-    return items.select("pseudocode", "item_id", *[F.col(src).alias(dst) for src, dst in cells])
+    categories = []
+    for i in SOCIAL_CATEGORIES:
+        cells = [F.col(f"c{g}_{s}_{p}_i{i}").alias(f"enr_c{g}_{gender[s]}_{p}")
+                 for p in (BASE, NEXT) for g, s in COHORT_CELLS[p]]
+        categories.append(F.when(F.col(f"has_i{i}"), F.struct(F.lit(i).alias("item_id"), *cells)))
+    return (enrolment.select("pseudocode", F.explode(F.array(*categories)).alias("c"))
+            .where(F.col("c").isNotNull())
+            .select("pseudocode", "c.*"))
 
 
 def cohort_transitions(census: Census, missing_as_zero: bool = False,
-                       items: DataFrame | None = None) -> DataFrame:
+                       enrolment: DataFrame | None = None) -> DataFrame:
     """Build the cohort fact.
 
     Only schools with a base-year profile row count, and geography comes from
@@ -50,7 +57,7 @@ def cohort_transitions(census: Census, missing_as_zero: bool = False,
     reports a 100% rate (the published convention); ``missing_as_zero``
     counts a missing side as zero pupils instead.
     """
-    pairs = school_category_cohorts(census, items)
+    pairs = school_category_cohorts(census, enrolment)
     geo = profile_rows(census, census.base_year).select(
         "pseudocode", "state", "district", "rural_urban_label")
     counts = (pairs.join(geo, "pseudocode")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rollcall.plans.census import school_item_enrolment
+from rollcall.plans.census import school_enrolment
 from rollcall.plans.cohort import cohort_transitions
 from rollcall.plans.segment import district_policy_indicators
 from rollcall.session import materialize
@@ -64,11 +64,11 @@ def run_exports(census: Census, output: str) -> ExportRun:
     once for the whole run.
     """
     start = time.monotonic()
-    items = materialize(school_item_enrolment(census))
+    enrolment = materialize(school_enrolment(census))
     counts = {
-        SEGMENT_EXPORT: write_csv_export(district_policy_indicators(census, items),
+        SEGMENT_EXPORT: write_csv_export(district_policy_indicators(census, enrolment),
                                          export_path(output, SEGMENT_EXPORT)),
-        COHORT_EXPORT: write_csv_export(cohort_transitions(census, items=items),
+        COHORT_EXPORT: write_csv_export(cohort_transitions(census, enrolment=enrolment),
                                         export_path(output, COHORT_EXPORT)),
     }
     if census.state_anemia is not None:

@@ -66,13 +66,14 @@ def profile_sides(census: Census) -> DataFrame:
     return rows.groupBy("pseudocode").agg(*aggs)
 
 
-def school_sides(census: Census, items: DataFrame | None = None) -> DataFrame:
+def school_sides(census: Census, enrolment: DataFrame | None = None) -> DataFrame:
     """One row per school with its base and next side eligibility, keys and measures.
 
     All inputs are partitioned by ``pseudocode``, so the joins add no shuffle.
-    ``items`` may supply the shared per-school-and-category enrolment.
+    ``enrolment`` may supply the per-school enrolment already computed.
     """
-    enr = school_enrolment(census, items).select(
+    enrolment = school_enrolment(census) if enrolment is None else enrolment
+    enr = enrolment.select(
         "pseudocode", "has_23", "has_24", "total_enr_23", "total_boys_23", "total_girls_23",
         "total_enr_24", "total_boys_24", "total_girls_24")
     fac = facility_rows(census, census.base_year).withColumn("has_facility", F.lit(True))
@@ -108,7 +109,7 @@ def base_schools(census: Census) -> DataFrame:
     return side_rows(school_sides(census).withColumn("next_side", F.lit(False))).drop("side")
 
 
-def segment_fact(census: Census, null_safe: bool = False, items: DataFrame | None = None) -> DataFrame:
+def segment_fact(census: Census, null_safe: bool = False, enrolment: DataFrame | None = None) -> DataFrame:
     """Build the segment fact.
 
     Growth is computed before zero-filling, so a segment that vanishes in the
@@ -116,7 +117,7 @@ def segment_fact(census: Census, null_safe: bool = False, items: DataFrame | Non
     equality (default) a segment with a NULL key value appears as two
     half-filled rows; ``null_safe`` pairs them into one.
     """
-    rows = side_rows(school_sides(census, items))
+    rows = side_rows(school_sides(census, enrolment))
     if null_safe:
         split = F.lit(None).cast("string")
     else:
@@ -163,9 +164,9 @@ def segment_fact(census: Census, null_safe: bool = False, items: DataFrame | Non
     return sides.select(*out)
 
 
-def district_policy_indicators(census: Census, items: DataFrame | None = None) -> DataFrame:
+def district_policy_indicators(census: Census, enrolment: DataFrame | None = None) -> DataFrame:
     """The published segment fact (plain key equality)."""
-    return segment_fact(census, items=items)
+    return segment_fact(census, enrolment=enrolment)
 
 
 def segment_fact_null_safe(census: Census) -> DataFrame:
