@@ -189,20 +189,29 @@ def school_enrolment(census: Census) -> DataFrame:
     and keeps the result partitioned by ``pseudocode`` for the joins that
     follow. A batch run that builds both facts materializes it once.
     """
+    # Per-row period flags, totals and zero-filled cells are computed once in a
+    # projection, so the conditional sums below compare booleans and ints only.
+    cells = sorted({f"c{g}_{s}" for period in COHORT_CELLS.values() for g, s in period})
+    rows = social_rows(census).select(
+        "pseudocode", "item_id",
+        (F.col("ac_year") == census.base_year).alias(f"_in_{BASE}"),
+        (F.col("ac_year") == census.next_year).alias(f"_in_{NEXT}"),
+        boys_total().alias("_boys"), girls_total().alias("_girls"),
+        *[zero_if_null(c).alias(c) for c in cells])
     item = F.col("item_id")
     aggs = []
-    for period, year in ((BASE, census.base_year), (NEXT, census.next_year)):
-        in_period = F.col("ac_year") == year
+    for period in (BASE, NEXT):
+        in_period = F.col(f"_in_{period}")
         aggs += [
             (F.count_if(in_period) > 0).alias(f"has_{period}"),
-            F.sum(F.when(in_period, boys_total() + girls_total())).alias(f"total_enr_{period}"),
-            F.sum(F.when(in_period, boys_total())).alias(f"total_boys_{period}"),
-            F.sum(F.when(in_period, girls_total())).alias(f"total_girls_{period}"),
+            F.sum(F.when(in_period, F.col("_boys") + F.col("_girls"))).alias(f"total_enr_{period}"),
+            F.sum(F.when(in_period, F.col("_boys"))).alias(f"total_boys_{period}"),
+            F.sum(F.when(in_period, F.col("_girls"))).alias(f"total_girls_{period}"),
         ]
         for grade, sex in COHORT_CELLS[period]:
-            cell = zero_if_null(f"c{grade}_{sex}")
+            cell = F.col(f"c{grade}_{sex}")
             aggs.append(F.sum(F.when(in_period, cell)).alias(f"c{grade}_{sex}_{period}"))
             aggs += [F.sum(F.when(in_period & (item == i), cell)).alias(f"c{grade}_{sex}_{period}_i{i}")
                      for i in SOCIAL_CATEGORIES]
     aggs += [(F.count_if(item == i) > 0).alias(f"has_i{i}") for i in SOCIAL_CATEGORIES]
-    return social_rows(census).groupBy("pseudocode").agg(*aggs)
+    return rows.groupBy("pseudocode").agg(*aggs)
