@@ -19,7 +19,7 @@ Layout:
   statistics, ranking, reshaping, quality checks
 * ``plans``     -- the census recipes composed from the operators
 * ``streaming`` -- incremental per-school enrolment totals
-* ``jobs``      -- one ``(spark, root)`` function per published job
+* ``jobs``      -- one ``(spark, root)`` function per job
 """
 
 __version__ = "0.1.0"

@@ -53,7 +53,7 @@ def capped_ratio(num: ColumnOrName, den: ColumnOrName, scale: float = 100.0,
     """At most ``cap`` for a positive denominator; ``cap`` if the numerator is NULL.
 
     A cohort with base-year pupils but no recorded next-year pupils therefore
-    reports the cap, the convention of the published cohort fact.
+    reports the cap, the convention of the cohort export.
     """
     n, d = _col(num), _col(den)
     return F.when(d > 0, F.when(n.isNull(), F.lit(float(cap)))

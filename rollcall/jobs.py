@@ -1,4 +1,4 @@
-"""Published jobs: one function of ``(spark, root)`` per job.
+"""The census jobs: one function of ``(spark, root)`` per job.
 
 ``root`` is the folder holding the census tables (``profile1``, ``facility``,
 ``teacher``, ``enroll1`` and ``state_anemia``, each as ``<name>.parquet``).

@@ -154,7 +154,7 @@ def national_summary(segment: DataFrame) -> DataFrame:
 def district_infra_rollup(segment: DataFrame) -> DataFrame:
     """Schools, enrolment and the unweighted mean of segment scores per district.
 
-    This is the ranking's published definition; ``measures.weighted_infra``
+    This is the district ranking's definition; ``measures.weighted_infra``
     is the school-weighted counterpart.
     """
     return segment.groupBy(*DISTRICT).agg(
@@ -310,7 +310,7 @@ def anemia_lookup_coverage(states: DataFrame, lookup: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- headline table
 
 def policy_headline_figures(segment: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The published headline numbers as (metric, value) rows."""
+    """The headline numbers of a census report as (metric, value) rows."""
     states_seg = segment.agg(
         F.sum("school_count").cast("double").alias("schools_base"),
         F.sum("total_enr_23").cast("double").alias("enrolment_base"),

@@ -41,13 +41,13 @@ UNKNOWN_LOCATION = "Unknown"
 BELOW_POVERTY_LINE_ITEM = 13
 ECONOMICALLY_WEAKER_ITEM = 32
 
-# The seven components of the infrastructure score as coded in the published
-# segment fact: five facility codes equal to 1 and two working-toilet counts.
+# The seven components of the infrastructure score of the segment fact:
+# five facility codes equal to 1 and two working-toilet counts.
 INFRA_CODE_FLAGS = ("electricity_availability", "library_availability",
                     "playground_available", "internet", "comp_ict_lab_yn")
 INFRA_TOILET_COUNTS = ("total_girls_func_toilet", "total_boys_func_toilet")
 
-# Suffixes of the two periods in published column names.
+# Suffixes of the two periods in the facts' column names.
 BASE = "23"
 NEXT = "24"
 

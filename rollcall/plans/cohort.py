@@ -54,7 +54,7 @@ def cohort_transitions(census: Census, missing_as_zero: bool = False,
 
     Only schools with a base-year profile row count, and geography comes from
     that row. By default a group whose next-year cells are all missing
-    reports a 100% rate (the published convention); ``missing_as_zero``
+    reports a 100% rate (the convention of the cohort export); ``missing_as_zero``
     counts a missing side as zero pupils instead.
     """
     pairs = school_category_cohorts(census, enrolment)

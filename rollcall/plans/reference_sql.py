@@ -4,8 +4,8 @@ Each job with an exactly stated result has ``sql/<job>.sql`` beside this
 module, written in DuckDB's dialect over views named after the census
 tables (``profile1``, ``facility``, ``teacher``, ``enroll1``,
 ``state_anemia``). The shared definitions in ``sql/census_facts.sql`` (the
-cleaned tables and both facts, stated the way the published pipeline builds
-them: each year aggregated on its own, then joined) are prepended as common
+cleaned tables and both facts, stated the plain way: each year aggregated
+on its own, then the years outer-joined) are prepended as common
 table expressions.
 """
 

@@ -165,7 +165,7 @@ def segment_fact(census: Census, null_safe: bool = False, enrolment: DataFrame |
 
 
 def district_policy_indicators(census: Census, enrolment: DataFrame | None = None) -> DataFrame:
-    """The published segment fact (plain key equality)."""
+    """The segment fact as exported (plain key equality)."""
     return segment_fact(census, enrolment=enrolment)
 
 
@@ -177,7 +177,7 @@ def segment_fact_null_safe(census: Census) -> DataFrame:
 def segment_growth_same_population(census: Census) -> DataFrame:
     """Segment growth over schools present on both the base and the next side.
 
-    Closures, openings and missing returns change the published growth
+    Closures, openings and missing returns change the segment fact's growth
     figure; restricting to the schools present in both years isolates the
     change in enrolment of the same schools. Segments use the base-year keys.
     """

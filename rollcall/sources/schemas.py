@@ -1,4 +1,4 @@
-"""Declared schemas of the census tables and of the published exports.
+"""Declared schemas of the census tables and of the CSV exports.
 
 Scans never infer types: a table is read with the schema declared here,
 restricted to the columns its files actually carry, so that a renamed or
