@@ -9,7 +9,7 @@ from rollcall.operators.copies import drop_exact_copies
 from rollcall.operators.quality import CHECK_SCHEMA, in_domain, key_profile, no_value_without, run_checks, within
 from rollcall.plans.census import in_periods
 from rollcall.plans.exports import EXPORT_SCHEMAS, ExportRun, export_path
-from rollcall.sources.csv_export import export_header, read_csv_export
+from rollcall.sources.csv_export import read_csv_untyped
 from rollcall.sources.schemas import COHORT_RATES
 from rollcall.sources.tables import Census
 
@@ -18,13 +18,15 @@ def check_export_integrity(spark: SparkSession, run: ExportRun) -> DataFrame:
     """Each written export has data rows and every expected column in its header.
 
     ``violations`` counts missing columns, plus 1 for an export without rows.
+    The exports are read untyped, so a malformed export is reported, not
+    raised.
     """
     out = None
     for export, schema in EXPORT_SCHEMAS.items():
         path = export_path(run.output, export)
-        header = set(export_header(spark, path))
-        missing = sum(1 for f in schema.fieldNames() if f not in header)
-        rows = read_csv_export(spark, path, schema).agg(F.count(F.lit(1)).alias("rows_checked"))
+        written = read_csv_untyped(spark, path)
+        missing = sum(1 for f in schema.fieldNames() if f not in set(written.columns))
+        rows = written.agg(F.count(F.lit(1)).alias("rows_checked"))
         part = rows.select(F.lit(export).alias("check_name"),
                            F.col("rows_checked").cast("bigint").alias("rows_checked"),
                            (F.lit(missing) + F.when(F.col("rows_checked") == 0, 1).otherwise(0))

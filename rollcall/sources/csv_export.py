@@ -54,7 +54,17 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .csv(path))
 
 
+def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
+    """An export as text columns named by its header, whatever columns it has.
+
+    For checking exports that may not match their declared schema.
+    """
+    return (spark.read.options(**_WRITE_OPTIONS)
+            .option("nullValue", _NULL_SENTINEL)
+            .option("multiLine", "true")
+            .csv(path))
+
+
 def export_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the header of an export (read from one file's first line)."""
-    head = spark.read.options(**_WRITE_OPTIONS).option("multiLine", "true").csv(path)
-    return head.columns
+    """Column names in the header of an export."""
+    return read_csv_untyped(spark, path).columns

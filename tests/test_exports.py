@@ -85,3 +85,20 @@ def test_per_period_folders_read_like_one_export(spark, scratch):
     a = segment.district_policy_indicators(whole)
     b = segment.district_policy_indicators(periods)
     assert_same_rows(b, a.columns, [tuple(r) for r in a.collect()], rel=0.0)
+
+
+def test_integrity_check_reports_missing_columns_and_empty_exports(spark, scratch):
+    census_rows.write_tables(spark, f"{scratch}/in")
+    census = Census.read(spark, f"{scratch}/in")
+    run = exports.run_exports(census, f"{scratch}/good")
+    seg = exports.read_export(spark, run.output, exports.SEGMENT_EXPORT)
+    write_csv_export(seg.drop("total_classrooms", "enr_growth_pct"), f"{scratch}/bad/{exports.SEGMENT_EXPORT}")
+    coh = exports.read_export(spark, run.output, exports.COHORT_EXPORT)
+    write_csv_export(coh.limit(0), f"{scratch}/bad/{exports.COHORT_EXPORT}")
+    lookup = exports.read_export(spark, run.output, exports.LOOKUP_EXPORT)
+    write_csv_export(lookup, f"{scratch}/bad/{exports.LOOKUP_EXPORT}")
+    bad = exports.ExportRun(f"{scratch}/bad", run.row_counts, 0.0)
+    report = {r.check_name: (r.rows_checked, r.violations) for r in checks.check_export_integrity(spark, bad).collect()}
+    assert report[exports.SEGMENT_EXPORT] == (run.row_counts[exports.SEGMENT_EXPORT], 2)
+    assert report[exports.COHORT_EXPORT] == (0, 1)
+    assert report[exports.LOOKUP_EXPORT] == (len(census_rows.STATE_ANEMIA), 0)
