@@ -296,6 +296,10 @@ def management_retention(spark: SparkSession, root: str) -> DataFrame:
     return schools.management_retention(_census(spark, root))
 
 
+def school_ptr_change(spark: SparkSession, root: str) -> DataFrame:
+    return schools.school_ptr_change(_census(spark, root))
+
+
 def ptr_compliance(spark: SparkSession, root: str) -> DataFrame:
     return schools.ptr_compliance(_census(spark, root))
 

@@ -70,6 +70,21 @@ def school_ptr(census: Census) -> DataFrame:
                     (F.col("total_enr") / F.col("total_tch")).alias("ptr")))
 
 
+def school_ptr_change(census: Census) -> DataFrame:
+    """Pupil-teacher ratio of each school in both periods and its change.
+
+    Schools need social enrolment and at least one teacher in both years;
+    the change (next minus base) shows where teachers are short or spare.
+    """
+    sp = school_ptr(census)
+    base = F.col("ac_year") == census.base_year
+    nxt = F.col("ac_year") == census.next_year
+    per_school = sp.groupBy("pseudocode").agg(F.max(F.when(base, F.col("ptr"))).alias("ptr_23"),
+                                              F.max(F.when(nxt, F.col("ptr"))).alias("ptr_24"))
+    return (per_school.where(F.col("ptr_23").isNotNull() & F.col("ptr_24").isNotNull())
+            .withColumn("ptr_change", F.col("ptr_24") - F.col("ptr_23")))
+
+
 def ptr_compliance(census: Census, limits: Mapping[int, int] = PTR_LIMITS) -> DataFrame:
     """Share of base-year schools per state whose pupil-teacher ratio exceeds its limit."""
     limit = None
@@ -284,5 +299,5 @@ __all__ = [
     "school_indicators", "school_ptr", "ptr_compliance", "school_ptr_quantiles_approx",
     "school_transition_rates", "school_driver_correlations", "infra_score_variants",
     "management_retention", "socioeconomic_enrolment", "school_churn", "enrolment_disparity",
-    "gender_parity_index",
+    "gender_parity_index", "school_ptr_change",
 ]
