@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans import analyses, checks, cohort, exports, measures, schools, segment
+from rollcall.plans import census as census_plans
 from rollcall.session import materialize, scratch_dir
 from rollcall.sources.tables import Census
 from rollcall.streaming import enrolment as enrolment_stream
@@ -27,8 +28,15 @@ LOG = logging.getLogger("rollcall")
 
 
 def _facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Both facts, built from one checkpointed per-school enrolment aggregate.
+
+    The enrolment table is then de-duplicated once for jobs that read both
+    facts.
+    """
     census = _census(spark, root)
-    return segment.district_policy_indicators(census), cohort.cohort_transitions(census)
+    enrolment = materialize(census_plans.school_enrolment(census))
+    return (segment.district_policy_indicators(census, enrolment),
+            cohort.cohort_transitions(census, enrolment=enrolment))
 
 
 def _segment(spark: SparkSession, root: str) -> DataFrame:
