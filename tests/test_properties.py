@@ -94,3 +94,18 @@ def test_rollups_add_up(spark, rows):
     assert total == per_district
     slices = measures.measure_slices(seg, cohort.cohort_transitions(c)).collect()
     assert sum(1 for r in slices if r.level == "national") <= 1
+
+
+@SETTINGS
+@given(rows=census_rows())
+def test_cohort_and_segment_totals_survive_rollups(spark, rows):
+    c = _census(spark, rows)
+    coh = cohort.cohort_transitions(c)
+    states = analyses.state_transition_rates(coh)
+    national = analyses.rollup_sums(coh, [], schemas.COHORT_COUNTS).first()
+    by_state = states.agg(*[F.sum(k).alias(k) for k in schemas.COHORT_COUNTS]).first()
+    for k in schemas.COHORT_COUNTS:
+        assert (by_state[k] or 0) == (national[k] or 0)
+    plain = segment.district_policy_indicators(c).agg(F.sum("school_count"), F.sum("school_count_24")).first()
+    safe = segment.segment_fact_null_safe(c).agg(F.sum("school_count"), F.sum("school_count_24")).first()
+    assert tuple(plain) == tuple(safe)
