@@ -65,25 +65,33 @@ def text_blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) ->
         yield start, block
 
 
-def word_hashes(texts: list[bytes], table: bytes = BLANK_SEPARATED) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of ``texts``.
+def word_spans(texts: list[bytes], table: bytes = BLANK_SEPARATED) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into words: all bytes in a row, where words start and end in them, and bounds.
 
-    Returns the word hashes of all texts in order, and ``len(texts) + 1``
-    bounds: the words of text i are ``hashes[bounds[i]:bounds[i + 1]]``.
+    The words of text i are numbers ``bounds[i]`` to ``bounds[i + 1] - 1``.
     """
     joined = np.frombuffer(b" ".join(texts).translate(table) + b" ", dtype=np.uint8)
-    inside = joined != SPACE
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    edges = np.flatnonzero(np.diff(joined != SPACE, prepend=False))
     starts, ends = edges[::2], edges[1::2]
     lengths = np.array([len(t) + 1 for t in texts], dtype=np.int64)
-    bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
+    return joined, starts, ends, np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
+
+
+def span_hashes(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word."""
     if not len(starts):
-        return np.empty(0, np.uint64), bounds
+        return np.empty(0, np.uint64)
     sizes = ends - starts
     first = np.cumsum(sizes) - sizes
     place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
-    codes = _BYTE_CODES[joined[inside]] * position_codes(int(sizes.max()))[place]
-    return mix(np.add.reduceat(codes, first) + sizes.astype(np.uint64)), bounds
+    codes = _BYTE_CODES[joined[joined != SPACE]] * position_codes(int(sizes.max()))[place]
+    return mix(np.add.reduceat(codes, first) + sizes.astype(np.uint64))
+
+
+def word_hashes(texts: list[bytes], table: bytes = BLANK_SEPARATED) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts in order, and the bounds of each text's words."""
+    joined, starts, ends, bounds = word_spans(texts, table)
+    return span_hashes(joined, starts, ends), bounds
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
