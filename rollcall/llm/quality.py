@@ -49,6 +49,7 @@ _CASED = bytes(32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
 class QualityModel(NamedTuple):
     accuracies: np.ndarray  # of each labeller, where it votes
     posterior: np.ndarray   # chance of being good for each combination of votes
+    center: np.ndarray      # usual share of each word feature
     weights: np.ndarray     # of the linear scorer; the last is the constant
 
 
@@ -82,11 +83,15 @@ def describe(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         yield votes, np.bincount(code * 40503 % 65521 % PLACES, minlength=PLACES)
 
 
-def _inputs(counts: np.ndarray) -> np.ndarray:
-    """Square roots of the features' shares, drawn towards zero for short texts, and a constant."""
+def _shares(counts: np.ndarray) -> np.ndarray:
+    """Square roots of the features' shares of a text's words."""
+    return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))
+
+
+def _inputs(counts: np.ndarray, center: np.ndarray) -> np.ndarray:
+    """How the shares differ from the usual ones, less so for short texts, and a constant."""
     words = counts.sum(axis=1, keepdims=True)
-    shares = np.sqrt(counts / np.maximum(1, words)) * (words / (words + LEAST_WORDS))
-    return np.hstack([shares, np.ones((len(counts), 1))])
+    return np.hstack([(_shares(counts) - center) * (words / (words + LEAST_WORDS)), np.ones((len(counts), 1))])
 
 
 def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> QualityModel:
@@ -106,9 +111,11 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     accuracies, posterior = estimate_labellers(sizes)
     samples = sorted(s for s in samples if s[0])
     if not samples:
-        return QualityModel(accuracies, posterior, np.zeros(PLACES + 1))
+        return QualityModel(accuracies, posterior, np.zeros(PLACES), np.zeros(PLACES + 1))
     counts = np.stack([np.frombuffer(c, np.uint16) for _, c in samples])
-    return QualityModel(accuracies, posterior, fit_scorer(_inputs(counts), posterior[[v for v, _ in samples]]))
+    center = _shares(counts).mean(axis=0)
+    labels = posterior[[votes for votes, _ in samples]]
+    return QualityModel(accuracies, posterior, center, fit_scorer(_inputs(counts, center), labels))
 
 
 def _votes(share: float) -> Callable:
@@ -175,7 +182,7 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text") -> Da
     A null or blank text has score 0. All other columns are kept; of columns
     with these two names the new ones stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
+    shared = docs.sparkSession.sparkContext.broadcast((model.center, model.weights))
     kept = docs.drop("quality_score", "accepted", "_text").withColumn("_text", F.col(text_column))
     fields = [f for f in kept.schema.fields if f.name != "_text"]
     schema = docs.select().schema
@@ -184,10 +191,11 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text") -> Da
     schema = schema.add("quality_score", "double").add("accepted", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        center, weights = shared.value
         for batch in batches:
             for start, texts in text_blocks(batch, "_text"):
                 counts = np.stack([counts for _, counts in describe(texts)])
-                scores = 1 / (1 + np.exp(-np.clip(_inputs(counts) @ shared.value, -30, 30)))
+                scores = 1 / (1 + np.exp(-np.clip(_inputs(counts, center) @ weights, -30, 30)))
                 scores[counts.sum(axis=1) == 0] = 0
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(f.name).slice(start, len(texts)) for f in fields], pa.array(scores), pa.array(scores >= 0.5)],
