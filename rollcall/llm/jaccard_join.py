@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
@@ -62,18 +62,18 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     copies = materialize(profiles.where("n_shingles > 0").groupBy("fingerprint").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts")))
     distinct = copies.select(F.col("first_id").alias("doc_id"), "n_shingles", "parts")
-    windows = texts.mapInArrow(_windows(shingle_words, percent, rarity), "doc_id long, regions array<long>")
+    windows = texts.mapInArrow(_windows(shingle_words, percent, rarity), "doc_id long, n int, regions array<long>")
     windows = materialize(windows.join(distinct.select("doc_id").distinct(), "doc_id", "left_semi"))
 
-    members = windows.select("doc_id", F.explode("regions").alias("region"), F.col("doc_id").alias("class"))
+    members = windows.select("doc_id", "n", F.posexplode("regions").alias("at", "region")).select(
+        "doc_id", "region", "n", (F.col("n") - F.col("at")).alias("rest"), F.col("doc_id").alias("class"))
     links, classes, pivots = None, None, 1
     while True:
-        pairs, members = _meet(members, pivots)
+        pairs, members = _meet(members, pivots, percent)
         found = _verified(pairs, distinct, texts, shingle_words, percent)
         if found is not None:
             links = found if links is None else links.unionByName(found)
             classes = materialize(connected_components(links))
-        members = materialize(members)
         if members.isEmpty():
             break
         members = members.drop("class")
@@ -81,7 +81,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
             members = members.withColumn("class", F.col("doc_id"))
         else:
             members = members.join(classes, "doc_id", "left").select(
-                "doc_id", "region", F.coalesce("component_id", "doc_id").alias("class"))
+                "doc_id", "region", "n", "rest", F.coalesce("component_id", "doc_id").alias("class"))
         pivots *= PIVOT_GROWTH
 
     named = copies.select("fingerprint", F.col("first_id"))
@@ -180,39 +180,52 @@ def _windows(size: int, percent: int, rarity) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_blocks(batch, "text"):
-                regions = []
+                sizes, regions = [], []
                 for shingles in shingle_sets(texts, size):
+                    sizes.append(len(shingles))
                     order = np.argsort(rarity.value[_slots(shingles)], kind="stable")
                     regions.append(shingles[order[:window_size(len(shingles), percent)]])
                 ends = np.cumsum([0, *map(len, regions)])
                 flat = np.concatenate(regions).view(np.int64) if len(regions) else np.empty(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)),
+                    [batch.column("doc_id").slice(start, len(texts)), pa.array(sizes, pa.int32()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))],
-                    names=["doc_id", "regions"])
+                    names=["doc_id", "n", "regions"])
 
     return run
 
 
-def _meet(members: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
+def _meet(members: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of a pivot document and a member of its region, and the members that go on to the next round.
 
     The pivots of a region come from different classes where there are any.
-    Regions whose members all belong to one class are finished.
+    They are the members that have the fewest rarer shingles than the
+    region's, so an original comes before its edited copies. Regions whose members
+    all belong to one class are finished.
+
+    A linked pair also meets in the region of the rarest shingle it shares. There
+    the sets have nothing in common before that shingle, so what follows it
+    (``rest``) must be enough for the overlap; pairs for which it is not are left to
+    other regions, and members without any possible partner leave the region.
     """
-    place = F.pmod(F.xxhash64("class"), F.lit(pivots))
-    regions = (members.groupBy("region", place.alias("place"))
-               .agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                    F.min("doc_id").alias("pivot"), F.min_by("class", "doc_id").alias("of"))
-               .groupBy("region")
-               .agg(F.min("low").alias("low"), F.max("high").alias("high"),
-                    F.collect_list(F.struct("pivot", "of")).alias("pivots"))
+    def enough(rest: Column, sizes: Column) -> Column:
+        return rest * (100 + percent) >= sizes * percent
+
+    regions = (members.groupBy("region").agg(F.min("n").alias("least_n"), F.min("class").alias("low"), F.max("class").alias("high"))
                .where("low <> high").drop("low", "high"))
-    open_ = members.join(regions, "region")
-    pairs = (open_.select("doc_id", "class", F.explode("pivots").alias("p"))
-             .where("p.pivot <> doc_id and p.of <> class")
-             .select(F.least("doc_id", "p.pivot").alias("a"), F.greatest("doc_id", "p.pivot").alias("b")).distinct())
-    rest = open_.where(~F.array_contains(F.col("pivots.pivot"), F.col("doc_id"))).drop("pivots")
+    rank = (F.col("n") - F.col("rest")) * (1 << 40) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    open_ = materialize(members.join(regions, "region").where(enough(F.col("rest"), F.col("n") + F.col("least_n")))
+                        .drop("least_n").withColumn("rank", rank)
+                        .withColumn("place", F.pmod(F.xxhash64("class"), F.lit(pivots))))
+    first = open_.groupBy("region", "place").agg(F.min("rank").alias("rank"))
+    chosen = materialize(open_.join(first, ["region", "place", "rank"]).select(
+        "region", F.col("doc_id").alias("pivot"), F.col("class").alias("pivot_class"), F.col("n").alias("pivot_n"),
+        F.col("rest").alias("pivot_rest")))
+    pairs = (open_.join(chosen, "region")
+             .where("doc_id <> pivot and class <> pivot_class")
+             .where(enough(F.least("rest", "pivot_rest"), F.col("n") + F.col("pivot_n")))
+             .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
+    rest = open_.drop("rank", "place").join(chosen.select("region", F.col("pivot").alias("doc_id")), ["region", "doc_id"], "left_anti")
     return pairs, rest
 
 
