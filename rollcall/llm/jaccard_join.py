@@ -24,6 +24,7 @@ connect. The join works on regions of the metric space:
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -145,7 +146,7 @@ def _count_rows(chunks: np.ndarray) -> pa.RecordBatch:
     n = len(chunks)
     return pa.RecordBatch.from_arrays(
         [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()),
-         pa.array(range(n), pa.int32()), pa.array([c.tobytes() for c in chunks], pa.binary())],
+         pa.array(range(n), pa.int32()), pa.array([zlib.compress(c.tobytes(), 1) for c in chunks], pa.binary())],
         names=["doc_id", "n_shingles", "fingerprint", "parts", "chunk", "counts"])
 
 
@@ -156,7 +157,7 @@ def _rarity(read: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
             names=["chunk", "counts"])
