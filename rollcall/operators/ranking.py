@@ -1,7 +1,8 @@
 """Ranking operators: top-k and bottom fraction with deterministic ties.
 
-Both sort with NULLs last and break ties by the given key columns, so the
-result is reproducible whatever the partitioning. The top-k form is planned
+Both sort on the metric as it is, with NULLs last and break ties by the given key columns, so the
+result is reproducible whatever the partitioning as long as the metric is:
+sums of fractions should use ``operators.rollups.ordered_sum``. The top-k form is planned
 as Spark's ``TakeOrderedAndProject``: every task keeps only its best ``k``
 rows and just those are merged.
 """
@@ -18,15 +19,8 @@ from pyspark.sql import functions as F
 from rollcall.session import materialize
 
 
-# Digits a floating-point metric is rounded to for ordering only, so that
-# values that are mathematically equal but summed in a different order
-# (partitioning changes the order) tie and fall to the key columns.
-ORDER_DIGITS = 9
-
-
 def _order(metric: str, keys: Sequence[str], descending: bool):
-    value = F.round(F.col(metric), ORDER_DIGITS)
-    m = value.desc_nulls_last() if descending else value.asc_nulls_last()
+    m = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_last()
     return [m, *[F.col(k).asc_nulls_last() for k in keys]]
 
 

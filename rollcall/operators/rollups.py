@@ -61,3 +61,12 @@ def evaluate_at_levels(df: DataFrame, levels: Mapping[str, Sequence[str]],
     out = df.groupingSets(sets, *columns).agg(
         level.alias("level"), *[expr.alias(name) for name, expr in measures.items()])
     return out.select("level", *columns, *measures)
+
+
+def ordered_sum(value: Column) -> Column:
+    """Sum of fractions that does not depend on the order of the rows.
+
+    Floating-point sums change in their last digits with the partitioning,
+    which would decide ties in rankings. The values are added as decimals with 12 places.
+    """
+    return F.sum(value.cast("decimal(26,12)")).cast("double")

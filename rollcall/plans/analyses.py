@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.ratios import clipped_ratio, filled_ratio, guarded_ratio, plain_ratio
 from rollcall.operators.ranking import bottom_fraction, top_k
 from rollcall.operators.reshape import melt
-from rollcall.operators.rollups import rollup_sums
+from rollcall.operators.rollups import ordered_sum, rollup_sums
 from rollcall.operators.stats import bootstrap_trend_band, linear_trend, pearson
 from rollcall.plans import measures
 from rollcall.sources.schemas import COHORT_COUNTS
@@ -160,7 +160,7 @@ def district_infra_rollup(segment: DataFrame) -> DataFrame:
     return segment.groupBy(*DISTRICT).agg(
         F.sum("school_count").alias("school_count"),
         F.sum("total_enr_23").alias("total_enr_23"),
-        F.avg("avg_infra_score_23").alias("avg_infra_score_23"))
+        (ordered_sum(F.col("avg_infra_score_23")) / F.nullif(F.count("avg_infra_score_23"), F.lit(0))).alias("avg_infra_score_23"))
 
 
 def bottom_infra_districts(rollup: DataFrame, k: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.ratios import measure_ratio
-from rollcall.operators.rollups import evaluate_at_levels, evaluate_measures
+from rollcall.operators.rollups import evaluate_at_levels, evaluate_measures, ordered_sum
 
 
 def ptr() -> Column:
@@ -45,7 +45,7 @@ def enrolment_growth() -> Column:
 
 def weighted_infra() -> Column:
     """Mean infrastructure score weighted by school count (segments without a score add nothing)."""
-    num = F.coalesce(F.sum(F.col("avg_infra_score_23") * F.col("school_count")), F.lit(0.0))
+    num = F.coalesce(ordered_sum(F.col("avg_infra_score_23") * F.col("school_count")), F.lit(0.0))
     return measure_ratio(num, F.sum("school_count"))
 
 

@@ -1,6 +1,6 @@
 -- Reference result of the bottom_states_girls_transition job (DuckDB dialect).
 SELECT * FROM (
-    SELECT CAST(row_number() OVER (ORDER BY round(tr_8_9_girls, 9) ASC NULLS LAST, state) AS INTEGER) AS rank,
+    SELECT CAST(row_number() OVER (ORDER BY tr_8_9_girls ASC NULLS LAST, state) AS INTEGER) AS rank,
            state, tr_8_9_girls
     FROM states
 ) WHERE rank <= 5

@@ -253,12 +253,12 @@ dinfra AS (
     SELECT state, district,
         CAST(sum(school_count) AS BIGINT) AS school_count,
         CAST(sum(total_enr_23) AS BIGINT) AS total_enr_23,
-        avg(avg_infra_score_23) AS avg_infra_score_23
+        CAST(sum(CAST(avg_infra_score_23 AS DECIMAL(26,12))) AS DOUBLE) / nullif(count(avg_infra_score_23), 0) AS avg_infra_score_23
     FROM dpi GROUP BY state, district
 ),
 infra_zones AS (
     SELECT * FROM (
-        SELECT CAST(row_number() OVER (ORDER BY round(avg_infra_score_23, 9), state, district) AS INTEGER) AS rank,
+        SELECT CAST(row_number() OVER (ORDER BY avg_infra_score_23, state, district) AS INTEGER) AS rank,
                state, district, avg_infra_score_23
         FROM dinfra WHERE avg_infra_score_23 IS NOT NULL
     ) WHERE rank <= (SELECT ceil(count(*) * 0.1) FROM dinfra WHERE avg_infra_score_23 IS NOT NULL)
@@ -271,7 +271,7 @@ district_girls AS (
 ),
 transition_zones AS (
     SELECT * FROM (
-        SELECT CAST(row_number() OVER (ORDER BY round(girls_transition_rate, 9), state, district) AS INTEGER) AS rank,
+        SELECT CAST(row_number() OVER (ORDER BY girls_transition_rate, state, district) AS INTEGER) AS rank,
                state, district, girls_transition_rate
         FROM district_girls WHERE girls_transition_rate IS NOT NULL
     ) WHERE rank <= (SELECT ceil(count(*) * 0.1) FROM district_girls WHERE girls_transition_rate IS NOT NULL)

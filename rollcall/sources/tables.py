@@ -125,6 +125,9 @@ class Census:
                 df = spark.read.schema(schema).parquet(path)
                 if "ac_year" not in present:
                     df = df.withColumn("ac_year", F.lit(year))
+                if name == "teacher" and "female" not in present:
+                    # Before stacking: the other year may have the column, which would be NULL here.
+                    df = df.withColumn("female", F.coalesce("total_tch", F.lit(0)) - F.coalesce("male", F.lit(0)))
                 parts.append(df)
             frames[name] = parts[0].unionByName(parts[1], allowMissingColumns=True)
         lookup = read_table(spark, lookup_root, "state_anemia") if lookup_root else None

@@ -117,3 +117,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = spark.createDataFrame(data, "k string, x double, y double").repartition(9, F.col("k"))
     ra, rb = pearson(a, {"x": "x"}, "y").first(), pearson(b, {"x": "x"}, "y").first()
     assert ra.n == rb.n and math.isclose(ra.r, rb.r, rel_tol=1e-12)
+
+
+def test_rankings_tell_nearly_equal_rates_apart(spark):
+    df = spark.createDataFrame([("A", 90.0000000004), ("B", 90.0000000001)], "s string, m double")
+    assert top_k(df, "m", ["s"], 1, descending=False).first().s == "B"
+    assert bottom_fraction(df, "m", ["s"], 0.5).first().s == "B"
