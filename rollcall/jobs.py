@@ -2,9 +2,10 @@
 
 ``root`` is the folder holding the census tables (``profile1``, ``facility``,
 ``teacher``, ``enroll1`` and ``state_anemia``, each as ``<name>.parquet``).
-Every job reads the tables it needs with declared schemas and returns a lazy
-DataFrame; jobs that write exports put them in a new folder under the
-session's shared checkpoint folder and return what was written.
+Every job opens only the tables it needs, with declared schemas. Most return a
+lazy DataFrame. Jobs that read a frame in several branches checkpoint it first,
+and jobs that write exports put them in a new folder under the session's shared
+checkpoint folder and return what was written.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.plans import analyses, checks, cohort, exports, measures, schools, segment
 from rollcall.plans import census as census_plans
 from rollcall.session import materialize, scratch_dir
-from rollcall.sources.tables import Census
+from rollcall.sources.tables import StoredCensus
 from rollcall.streaming import enrolment as enrolment_stream
 
 
-def _census(spark: SparkSession, root: str, with_lookup: bool = False) -> Census:
-    return Census.read(spark, root, with_lookup=with_lookup)
+def _census(spark: SparkSession, root: str) -> StoredCensus:
+    return StoredCensus(spark, root)
 
 
 LOG = logging.getLogger("rollcall")
@@ -34,7 +35,7 @@ def _facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     facts.
     """
     census = _census(spark, root)
-    enrolment = materialize(census_plans.school_enrolment(census))
+    enrolment = census_plans.stored_enrolment(census)
     return (segment.district_policy_indicators(census, enrolment),
             cohort.cohort_transitions(census, enrolment=enrolment))
 
@@ -91,7 +92,7 @@ def segment_ptr(spark: SparkSession, root: str) -> DataFrame:
 
 def state_anemia_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the state lookup export and return it as read back."""
-    census = _census(spark, root, with_lookup=True)
+    census = _census(spark, root)
     out = scratch_dir(spark, "state_anemia_export")
     exports.write_csv_export(exports.state_lookup(census), exports.export_path(out, exports.LOOKUP_EXPORT),
                              single_file=True)
@@ -100,7 +101,7 @@ def state_anemia_export(spark: SparkSession, root: str) -> DataFrame:
 
 def census_export_run(spark: SparkSession, root: str) -> DataFrame:
     """Write the three exports and return each export's row count."""
-    run = exports.run_exports(_census(spark, root, with_lookup=True), scratch_dir(spark, "census_export_run"))
+    run = exports.run_exports(_census(spark, root), scratch_dir(spark, "census_export_run"))
     return run.as_frame(spark)
 
 
@@ -202,7 +203,7 @@ def infra_outcome_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_anemia_join(spark: SparkSession, root: str) -> DataFrame:
-    census = _census(spark, root, with_lookup=True)
+    census = _census(spark, root)
     states = analyses.state_transition_rates(cohort.cohort_transitions(census))
     return analyses.state_anemia_join(states, census.lookup())
 
@@ -216,7 +217,7 @@ def anemia_retention_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anemia_lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
-    census = _census(spark, root, with_lookup=True)
+    census = _census(spark, root)
     states = analyses.state_transition_rates(cohort.cohort_transitions(census))
     return analyses.anemia_lookup_coverage(states, census.lookup())
 
@@ -327,7 +328,7 @@ def gender_parity_index(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ checks
 
 def check_export_integrity(spark: SparkSession, root: str) -> DataFrame:
-    run = exports.run_exports(_census(spark, root, with_lookup=True),
+    run = exports.run_exports(_census(spark, root),
                               scratch_dir(spark, "check_export_integrity"))
     return checks.check_export_integrity(spark, run)
 
@@ -338,9 +339,10 @@ def check_rate_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def check_zero_denominator(spark: SparkSession, root: str) -> DataFrame:
     census = _census(spark, root)
+    enrolment = census_plans.stored_enrolment(census)
     return checks.check_zero_denominator(
-        schools.school_indicators(census),
-        segment.segment_ptr(segment.district_policy_indicators(census)))
+        schools.school_indicators(census, enrolment),
+        segment.segment_ptr(segment.district_policy_indicators(census, enrolment)))
 
 
 def key_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:

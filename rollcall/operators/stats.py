@@ -123,17 +123,14 @@ def bootstrap_trend_band(df: DataFrame, x: str, y: str, keys: Sequence[str],
     reps = pairs.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
     h = F.xxhash64(*[F.col(k) for k in keys], F.col("replicate"), F.lit(seed))
     u = F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
-    w = F.when(F.col("replicate") == 0, F.lit(1.0)).otherwise(poisson_one(u).cast("double"))
-    weighted = reps.withColumn("w", w).where(F.col("w") > 0)
-    sw = F.sum("w")
-    mx = F.sum(F.col("w") * F.col(x)) / sw
-    my = F.sum(F.col("w") * F.col(y)) / sw
-    sxx = F.sum(F.col("w") * F.col(x) * F.col(x)) - sw * mx * mx
-    sxy = F.sum(F.col("w") * F.col(x) * F.col(y)) - sw * mx * my
-    fits = (weighted.groupBy("replicate")
-            .agg(sw.alias("sw"), mx.alias("mx"), my.alias("my"), sxx.alias("sxx"), sxy.alias("sxy"))
-            .where(F.col("sxx") > 1e-12 * F.col("sw") * (1.0 + abs(hi) + abs(lo)) ** 2)
-            .select("replicate", "mx", "my", (F.col("sxy") / F.col("sxx")).alias("b")))
+    w = F.when(F.col("replicate") == 0, F.lit(1)).otherwise(poisson_one(u))
+    # A row drawn w times stands w times in its replicate; the fit centres x and y
+    # while it sums, so values that lie close together keep their slope.
+    drawn = reps.select("replicate", x, y, F.explode(F.array_repeat(F.lit(0), w)))
+    fits = (drawn.groupBy("replicate")
+            .agg(F.avg(x).alias("mx"), F.avg(y).alias("my"), F.regr_slope(y, x).alias("b"),
+                 (F.min(x) < F.max(x)).alias("varies"))
+            .where("varies"))
     # Each replicate line passes through its weighted means: y = my + b * (x - mx).
     lines = fits.select(
         "replicate",

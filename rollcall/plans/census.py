@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import decode, flag_equals, flag_positive, row_sum, score, zero_if_null
 from rollcall.operators.copies import drop_exact_copies
-from rollcall.sources.schemas import BOYS_CELLS, ENROLMENT_CELLS, GIRLS_CELLS
+from rollcall.session import materialize_partitioned
+from rollcall.sources.schemas import BOYS_CELLS, GIRLS_CELLS
 from rollcall.sources.tables import Census
 
 # Social categories of enrolment item group 1, by item id.
@@ -64,10 +65,6 @@ def is_social_row() -> Column:
     return (F.col("item_group") == SOCIAL_GROUP) & F.col("item_id").isin(*SOCIAL_CATEGORIES)
 
 
-def enrolment_total() -> Column:
-    return row_sum(ENROLMENT_CELLS)
-
-
 def boys_total() -> Column:
     return row_sum(BOYS_CELLS)
 
@@ -97,26 +94,6 @@ def profile_period_rows(census: Census) -> DataFrame:
             .withColumn("rural_urban_label", location_label()))
 
 
-def facility_flags(df: DataFrame, keys: tuple[str, ...] = ("pseudocode",)) -> DataFrame:
-    """Facility counts (NULL as 0), 0/1 flags and the 0-7 infrastructure score."""
-    return df.select(
-        *keys,
-        zero_if_null("total_class_rooms").alias("total_class_rooms"),
-        zero_if_null("classrooms_in_good_condition").alias("classrooms_good"),
-        flag_equals("electricity_availability").alias("has_electricity"),
-        flag_equals("library_availability").alias("has_library"),
-        flag_equals("playground_available").alias("has_playground"),
-        flag_equals("internet").alias("has_internet"),
-        flag_equals("comp_ict_lab_yn").alias("has_comp_lab"),
-        zero_if_null("total_girls_func_toilet").alias("girls_toilet_func"),
-        zero_if_null("total_boys_func_toilet").alias("boys_toilet_func"),
-        flag_positive("smart_class_tv_tot").alias("has_smart_tv"),
-        flag_positive("total_girls_func_toilet").alias("has_girls_toilet"),
-        flag_positive("total_boys_func_toilet").alias("has_boys_toilet"),
-        infra_score().alias("infra_score"),
-    )
-
-
 def infra_score(codes: tuple[str, ...] = INFRA_CODE_FLAGS,
                 counts: tuple[str, ...] = INFRA_TOILET_COUNTS) -> Column:
     """Composite 0-N score: code columns equal to 1 plus positive count columns."""
@@ -124,9 +101,8 @@ def infra_score(codes: tuple[str, ...] = INFRA_CODE_FLAGS,
 
 
 def facility_rows(census: Census, year: str) -> DataFrame:
-    """One facility row per school of ``year`` with flags and score."""
-    raw = census.facility.where(F.col("ac_year") == year).dropDuplicates(["pseudocode"])
-    return facility_flags(raw)
+    """One facility row per school of ``year``, as filed."""
+    return census.facility.where(F.col("ac_year") == year).dropDuplicates(["pseudocode"]).drop("ac_year")
 
 
 def teacher_counts(df: DataFrame, keys: tuple[str, ...] = ("pseudocode",)) -> DataFrame:
@@ -215,3 +191,18 @@ def school_enrolment(census: Census) -> DataFrame:
                      for i in SOCIAL_CATEGORIES]
     aggs += [(F.count_if(item == i) > 0).alias(f"has_i{i}") for i in SOCIAL_CATEGORIES]
     return rows.groupBy("pseudocode").agg(*aggs)
+
+
+def stored_enrolment(census: Census) -> DataFrame:
+    """``school_enrolment`` computed once, still partitioned by school, for jobs that build several frames from it."""
+    return materialize_partitioned(school_enrolment(census))
+
+
+def by_period(census: Census, enrolment: DataFrame) -> DataFrame:
+    """``school_year_enrolment`` from a per-school enrolment frame already computed."""
+    periods = [F.when(F.col(f"has_{tag}"), F.struct(
+        F.lit(year).alias("ac_year"), *[F.col(f"{total}_{tag}").alias(total)
+                                        for total in ("total_enr", "total_boys", "total_girls")]))
+        for tag, year in ((BASE, census.base_year), (NEXT, census.next_year))]
+    return (enrolment.select("pseudocode", F.explode(F.array(*periods)).alias("period"))
+            .where(F.col("period").isNotNull()).select("pseudocode", "period.*"))

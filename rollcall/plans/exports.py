@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rollcall.plans.census import school_enrolment
+from rollcall.plans.census import stored_enrolment
 from rollcall.plans.cohort import cohort_transitions
 from rollcall.plans.segment import district_policy_indicators
-from rollcall.session import materialize
 from rollcall.sources import schemas
 from rollcall.sources.csv_export import read_csv_export, write_csv_export
 from rollcall.sources.tables import Census
@@ -64,7 +63,7 @@ def run_exports(census: Census, output: str) -> ExportRun:
     once for the whole run.
     """
     start = time.monotonic()
-    enrolment = materialize(school_enrolment(census))
+    enrolment = stored_enrolment(census)
     counts = {
         SEGMENT_EXPORT: write_csv_export(district_policy_indicators(census, enrolment),
                                          export_path(output, SEGMENT_EXPORT)),

@@ -18,7 +18,7 @@ from rollcall.operators.copies import drop_exact_copies
 from rollcall.operators.stats import approx_quantiles, pearson
 from rollcall.plans.census import (BASE, BELOW_POVERTY_LINE_ITEM, ECONOMICALLY_WEAKER_ITEM,
                                    INFRA_CODE_FLAGS, INFRA_TOILET_COUNTS, NEXT, boys_total,
-                                   girls_total, in_periods, infra_score, is_social_row,
+                                   by_period, girls_total, in_periods, infra_score, is_social_row,
                                    profile_period_rows, profile_rows, school_enrolment,
                                    school_year_enrolment, social_category, social_rows,
                                    teacher_counts, teacher_rows)
@@ -41,18 +41,20 @@ def _period_rows(df: DataFrame, census: Census) -> DataFrame:
     return df.where(in_periods(census)).dropDuplicates(list(KEYS))
 
 
-def school_indicators(census: Census) -> DataFrame:
+def school_indicators(census: Census, enrolment: DataFrame | None = None) -> DataFrame:
     """Per school and period: enrolment, teachers, pupil-teacher ratio, infrastructure score.
 
     One row per school-year with a profile row. Enrolment is NULL without
     social rows, teachers NULL without a teacher row, the score NULL without a
     facility row; the ratio is NULL unless there is at least one teacher.
+    ``enrolment`` may supply the per-school enrolment already computed.
     """
+    totals = school_year_enrolment(census) if enrolment is None else by_period(census, enrolment)
     profile = profile_period_rows(census).select(*KEYS)
     teachers = teacher_counts(_period_rows(census.teacher, census), KEYS)
     facility = _period_rows(census.facility, census).select(*KEYS, infra_score().alias("infra_score"))
     return (profile
-            .join(school_year_enrolment(census), list(KEYS), "left")
+            .join(totals, list(KEYS), "left")
             .join(teachers, list(KEYS), "left")
             .join(facility, list(KEYS), "left")
             .select(*KEYS, "total_enr", "total_boys", "total_girls", "total_tch", "female_tch",

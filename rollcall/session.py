@@ -40,3 +40,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_partitioned(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, and later joins on the grouping key of ``df`` need no new shuffle.
+
+    A checkpoint knows how its rows are partitioned only if its plan was fixed
+    before it ran, so adaptive execution is off for this one computation.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return materialize(df)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -63,8 +63,3 @@ def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
             .option("nullValue", _NULL_SENTINEL)
             .option("multiLine", "true")
             .csv(path))
-
-
-def export_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the header of an export."""
-    return read_csv_untyped(spark, path).columns

@@ -8,6 +8,7 @@ the same table and told apart by ``ac_year``. A table lives at
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ def read_table(spark: SparkSession, root: str, name: str,
         raise MissingInputError(f"cannot read table {name!r} at {path}: {err}") from err
     needed = schemas.REQUIRED_COLUMNS[name] if required is None else required
     missing = [c for c in needed if c not in present]
+    if name == "teacher" and not present & {"female", "male"}:
+        missing.append("female or male")
     if missing:
         raise MissingInputError(f"table {name!r} lacks columns {missing}")
     schema = T.StructType([f for f in declared.fields if f.name in present])
@@ -74,23 +77,9 @@ class Census:
     def read(cls, spark: SparkSession, root: str, base_year: str = BASE_YEAR,
              next_year: str = NEXT_YEAR, with_lookup: bool = True) -> "Census":
         """Scan the four school tables (and the state lookup) under ``root``."""
-        try:
-            teacher_columns = set(spark.read.parquet(table_path(root, "teacher")).columns)
-        except Exception as err:  # the path does not exist or is not Parquet
-            raise MissingInputError(f"cannot read table 'teacher' under {root}: {err}") from err
-        if "female" not in teacher_columns:
-            teacher = read_table(spark, root, "teacher", ("pseudocode", "ac_year", "total_tch", "male"))
-        else:
-            teacher = read_table(spark, root, "teacher")
-        return cls(
-            profile=read_table(spark, root, "profile1"),
-            facility=read_table(spark, root, "facility"),
-            teacher=teacher,
-            enroll=read_table(spark, root, "enroll1"),
-            state_anemia=read_table(spark, root, "state_anemia") if with_lookup else None,
-            base_year=base_year,
-            next_year=next_year,
-        )
+        stored = StoredCensus(spark, root)
+        return cls(profile=stored.profile, facility=stored.facility, teacher=stored.teacher, enroll=stored.enroll,
+                   state_anemia=stored.state_anemia if with_lookup else None, base_year=base_year, next_year=next_year)
 
     @classmethod
     def read_periods(cls, spark: SparkSession, base_dir: str, next_dir: str,
@@ -147,3 +136,42 @@ class Census:
         if self.state_anemia is None:
             raise MissingInputError("this census load has no state lookup")
         return self.state_anemia
+
+
+class StoredCensus:
+    """The census tables under one folder, each opened when it is first asked for.
+
+    Stands in for :class:`Census` in jobs that use some of the tables: the
+    others are not read and may be missing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root = spark, root
+        self.base_year, self.next_year = BASE_YEAR, NEXT_YEAR
+        self.years = (BASE_YEAR, NEXT_YEAR)
+
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._root, name)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return self._table("profile1")
+
+    @cached_property
+    def facility(self) -> DataFrame:
+        return self._table("facility")
+
+    @cached_property
+    def teacher(self) -> DataFrame:
+        return self._table("teacher")
+
+    @cached_property
+    def enroll(self) -> DataFrame:
+        return self._table("enroll1")
+
+    @cached_property
+    def state_anemia(self) -> DataFrame:
+        return self._table("state_anemia")
+
+    def lookup(self) -> DataFrame:
+        return self.state_anemia

@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from rollcall import jobs
-from rollcall.plans import cohort, segment
+from rollcall.plans import census, cohort, segment
 from rollcall.sources.tables import Census
 from tests.conftest import data_dir
 
@@ -42,3 +42,28 @@ def test_segment_fact_prunes_columns(spark):
     text = plan(df)
     profile_scans = [line for line in text.splitlines() if "profile1" in line and "ReadSchema" in line]
     assert profile_scans and all("block" not in line.split("ReadSchema")[1] for line in profile_scans)
+
+
+def test_shared_enrolment_is_not_shuffled_again(spark):
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = Census.read(spark, str(data_dir() / "sf0.001"))
+        enrolment = census.stored_enrolment(tables)
+        for fact in (segment.segment_fact(tables, enrolment=enrolment),
+                     cohort.cohort_transitions(tables, enrolment=enrolment)):
+            lines = plan(fact).splitlines()
+            at = next(i for i, line in enumerate(lines) if "Scan ExistingRDD" in line)
+            depth = lines[at].index("Scan")
+            above = []
+            for line in reversed(lines[:at]):
+                start = len(line) - len(line.lstrip(" :+-"))
+                if start < depth:
+                    above.append(line)
+                    depth = start
+                if "SortMergeJoin" in line and above[-1] == line:
+                    break
+            assert "SortMergeJoin" in above[-1]
+            assert not [line for line in above if "Exchange" in line], plan(fact)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)

@@ -79,7 +79,7 @@ def test_weighted_infra_is_mean_over_schools(spark, rows):
         seg, "weighted_infra", measures.weighted_infra(), ["state", "district"]).collect()}
     base = segment.base_schools(c)
     direct = {(r.state, r.district): r.m for r in base.groupBy("state", "district")
-              .agg(F.avg("infra_score").alias("m")).collect()}
+              .agg(F.avg("avg_infra_score_23").alias("m")).collect()}
     for key, mean in direct.items():
         assert math.isclose(got[key], mean, rel_tol=1e-9)
 

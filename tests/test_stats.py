@@ -123,3 +123,12 @@ def test_rankings_tell_nearly_equal_rates_apart(spark):
     df = spark.createDataFrame([("A", 90.0000000004), ("B", 90.0000000001)], "s string, m double")
     assert top_k(df, "m", ["s"], 1, descending=False).first().s == "B"
     assert bottom_fraction(df, "m", ["s"], 0.5).first().s == "B"
+
+
+def test_bootstrap_band_keeps_its_fit_for_close_x(spark):
+    rows = [(i, 99.9999 + i * 1e-6, 3.0 + 2.0 * i) for i in range(101)]
+    band = bootstrap_trend_band(spark.createDataFrame(rows, "id int, x double, y double"), "x", "y", ["id"],
+                                replicates=20).orderBy("x").collect()
+    assert {r.replicates for r in band} == {20}
+    assert band[0].fit == pytest.approx(3.0, abs=1e-3)
+    assert band[-1].fit == pytest.approx(203.0, abs=1e-3)
