@@ -10,13 +10,15 @@ double-counts rows.
 
 Copies are recognised by a SHA-256 digest of the whole row rather than the
 row itself, which keeps the de-duplication state at 32 bytes per distinct
-row. The totals table is rewritten from the complete aggregate state on
-every micro-batch; a batch that is retried after a failure rewrites the
-same rows, so the table is always the result of a whole number of batches.
+row; the state lives in RocksDB, on disk beside the executors' memory. Each
+micro-batch writes only the schools whose totals changed. Readers take each
+school's latest totals from the batches that are complete, so a batch that
+is being written, or was cut off and will be written again, is not seen.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.plans.census import boys_total, girls_total, is_social_row
-from rollcall.session import scratch_dir
+from rollcall.session import shared_dir
 from rollcall.sources.schemas import ENROLMENT
 from rollcall.sources.tables import BASE_YEAR, NEXT_YEAR, table_path
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TOTALS = "pseudocode long, ac_year string, total_enr long, total_boys long, total_girls long"
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Folders of one totals stream: the totals table and the checkpoint."""
@@ -42,8 +48,8 @@ class StreamPaths:
 
 
 def row_digest(columns: list[str]) -> Column:
-    """SHA-256 of a canonical JSON rendering of the whole row."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """SHA-256 of a canonical JSON rendering of the whole row, as 32 bytes."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
 def enrolment_totals(rows: DataFrame, years: tuple[str, str]) -> DataFrame:
@@ -63,10 +69,11 @@ def start_enrolment_stream(spark: SparkSession, source: str, paths: StreamPaths,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the totals stream over the Parquet files arriving in ``source``.
 
-    ``file_pattern`` restricts the files read (a glob on file names, e.g.
+    The session's streaming state store is set to RocksDB. ``file_pattern`` restricts the files read (a glob on file names, e.g.
     ``enroll1*.parquet``). With ``available_now`` the stream processes every
     file present and stops; otherwise it keeps running.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     reader = spark.readStream.schema(ENROLMENT)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -75,9 +82,9 @@ def start_enrolment_stream(spark: SparkSession, source: str, paths: StreamPaths,
     totals = enrolment_totals(reader.parquet(source), (base_year, next_year))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.table)
+        batch.write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
 
-    writer = (totals.writeStream.outputMode("complete")
+    writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -85,8 +92,14 @@ def start_enrolment_stream(spark: SparkSession, source: str, paths: StreamPaths,
 
 
 def read_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table).select("pseudocode", "ac_year", "total_enr", "total_boys",
-                                                  "total_girls")
+    """The latest totals of every school and year, as of the last complete batch."""
+    commits = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*").load(f"{paths.checkpoint}/commits")
+    last = commits.agg(F.max(F.regexp_extract("path", r"(\d+)$", 1).cast("long"))).first()[0]
+    changes = (spark.read.schema(f"{TOTALS}, batch long").parquet(paths.table)
+               .where(F.col("batch") <= F.lit(-1 if last is None else last)))
+    totals = F.struct("total_enr", "total_boys", "total_girls")
+    return (changes.groupBy("pseudocode", "ac_year").agg(F.max_by(totals, "batch").alias("latest"))
+            .select("pseudocode", "ac_year", "latest.*"))
 
 
 def school_enrolment_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -95,11 +108,13 @@ def school_enrolment_stream(spark: SparkSession, root: str) -> DataFrame:
     A table stored as a folder is that folder's stream of files; a table
     stored as one file is read from ``root`` with a file-name filter, so
     later files named ``enroll1*.parquet`` landing beside it are picked up.
+    A later call for the same folder goes on from where the last one stopped.
     """
     path = table_path(root, "enroll1")
     files = spark.read.parquet(path).inputFiles()
     single_file = all(f.rstrip("/").endswith(path.rstrip("/").split("/")[-1]) for f in files)
-    paths = StreamPaths.under(scratch_dir(spark, "school_enrolment_stream"))
+    source = hashlib.sha256(path.encode()).hexdigest()[:12]
+    paths = StreamPaths.under(f"{shared_dir(spark)}/rollcall/school_enrolment_stream-{source}")
     if single_file:
         query = start_enrolment_stream(spark, root, paths, file_pattern="enroll1*.parquet")
     else:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from rollcall.plans.census import school_year_enrolment
 from rollcall.sources import schemas
-from rollcall.streaming.enrolment import StreamPaths, read_totals, start_enrolment_stream
+from rollcall.streaming.enrolment import (TOTALS, StreamPaths, read_totals, school_enrolment_stream,
+                                          start_enrolment_stream)
 from tests import census_rows
 
 
@@ -40,3 +41,19 @@ def test_stream_survives_restart_and_cross_file_copies(spark, scratch):
                           .select("pseudocode", "ac_year", "total_enr", "total_boys", "total_girls")
                           .collect()))
     assert got == expected
+    # The last file changed few schools, and only those were written.
+    last = spark.read.parquet(paths.table).groupBy("batch").count().orderBy("batch").collect()[-1]
+    assert 0 < last["count"] < len(expected)
+    # A batch cut off while it was written is not part of the totals.
+    spark.createDataFrame([(101, census_rows.B, 1, 1, 0)], TOTALS).write.parquet(f"{paths.table}/batch=99")
+    assert sorted(map(tuple, read_totals(spark, paths).collect())) == expected
+
+
+def test_second_call_goes_on_from_the_first(spark, scratch):
+    root = f"{scratch}/enroll1.parquet"
+    half = len(census_rows.ENROLL) // 2
+    for rows in (census_rows.ENROLL[:half], census_rows.ENROLL[half:]):
+        spark.createDataFrame(rows, schemas.ENROLMENT).coalesce(1).write.mode("append").parquet(root)
+        got = school_enrolment_stream(spark, scratch)
+    expected = school_year_enrolment(census_rows.census(spark)).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
