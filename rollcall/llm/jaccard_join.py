@@ -39,7 +39,7 @@ from rollcall.session import materialize
 RARITY_BITS = 20
 _CHUNK = 4096
 _PARTS = 128
-_FILTER_BITS = 24
+FILTER_BITS = 24
 
 # A region has one pivot document in the first round, which connects groups of copies, then so many times more each round.
 PIVOT_GROWTH = 16
@@ -240,8 +240,8 @@ def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, size: int
     near = materialize(near.distinct())
     if near.isEmpty():
         return None
-    wanted = _id_filter(near.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
+    wanted = id_filter(near.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
     sets = (texts.withColumn("bit", bit).mapInArrow(
         _whole_sets(size, texts.sparkSession.sparkContext.broadcast(wanted)), "doc_id long, shingles binary"))
     sets = materialize(sets)
@@ -269,12 +269,12 @@ def _within_reach(percent: int) -> Callable:
     return run
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
+def id_filter(ids: DataFrame) -> np.ndarray:
     """A bit per hashed id, 2 MB whatever their number; ids that share a bit only cost time."""
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS)) + 1
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)) + 1
     rows = ids.groupBy(F.expr("1").alias("one"), F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).select("bucket", "bits").collect()
-    out = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
+    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for bucket, bits in rows:
         out[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(bits, np.uint8)
     return out
