@@ -22,9 +22,11 @@ from tokenizers import Tokenizer
 
 KNOWN_WORDS = 700_000
 
-# Below this, characters are their own composed form and have lower-case forms of one character.
+# Below this, characters are their own composed form. Those with a lower-case form beyond it, or one of
+# several characters, are not plain, nor are blanks that the tokenizer's pattern treats differently.
 _PLAIN_END = 0x250
-_NOT_PLAIN = {0x130, *range(0x1C, 0x20), 0x85, 0xA0}
+_NOT_PLAIN = {*range(0x1C, 0x20), 0x85, 0xA0,
+              *(c for c in range(_PLAIN_END) if chr(c).lower() >= chr(_PLAIN_END) or len(chr(c).lower()) > 1)}
 _PLAIN = re.compile("[" + "".join(re.escape(chr(c)) for c in range(_PLAIN_END) if c not in _NOT_PLAIN) + "]*")
 
 
@@ -89,7 +91,7 @@ class TextEncoder:
                 if part is None:
                     word = words[i]
                     if word not in known:
-                        shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                        shown = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
                         known[word] = array("I", [t.id for t in tokenize(shown)]).tobytes()
                     parts[i] = known[word]
         return b"".join(parts)
