@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.words import span_hashes, text_blocks, word_spans
+from rollcall.llm.words import gram_hashes, mix, span_hashes, text_blocks, word_spans
 
 ABSTAIN, GOOD, BAD = 0, 1, 2
 PLACES = 1 << 10
@@ -30,10 +30,15 @@ LABELLERS = [
     ("share of letters in upper case", 0.2, 0.5),
     ("symbols per word, without commas and full stops", 0.1, 0.3),
     ("share of words equal to the word before", 0.02, 0.1),
-    ("share of words that occurred before, in texts of 50 words and more", 0.7, 0.8),
+    ("share of words that repeat, see _repeats, in texts of 50 words and more", 0.7, 0.8),
     ("share of words without a letter or digit", 0.05, 0.3),
 ]
 
+# A word repeats if it is among so many words before it, whatever the length of the text, ...
+NEAR_WORDS = 200
+# ... or lies in a run of so many words that occurred anywhere before.
+PASSAGE_WORDS = 8
+
 # Texts of fewer words say too little: all labellers abstain.
 LEAST_WORDS = 20
 # A labeller finds fault with at most this share of good documents. Each looks for another fault, so most
@@ -53,6 +58,26 @@ class QualityModel(NamedTuple):
     weights: np.ndarray     # of the linear scorer; the last is the constant
 
 
+def _since_last(keys: np.ndarray) -> np.ndarray:
+    """How far back each key occurred last; 0 if it is new."""
+    order = np.argsort(keys, kind="stable")
+    out = np.zeros(len(keys), np.int64)
+    out[order[1:]] = np.where(keys[order[1:]] == keys[order[:-1]], np.diff(order), 0)
+    return out
+
+
+def _repeats(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which words repeat in their text. In natural texts their share does not grow with the length."""
+    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    words = mix(hashes + text * np.uint64(0x9E3779B97F4A7C15))
+    since = _since_last(words)
+    again = np.flatnonzero(_since_last(gram_hashes(words, PASSAGE_WORDS)))
+    edges = np.zeros(len(words) + 1, np.int64)
+    edges[again] += 1
+    edges[again + PASSAGE_WORDS] -= 1
+    return ((since > 0) & (since <= NEAR_WORDS)) | (np.cumsum(edges)[:-1] > 0)
+
+
 def describe(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
     """Combination of votes and hashed word features of each text."""
     joined, starts, ends, bounds = word_spans(texts, _CASED)
@@ -62,6 +87,7 @@ def describe(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         kinds == 1, kinds <= 1, (kinds >= 4) & (joined != 32)))
     plain = np.add.reduceat(kinds <= 2, starts) if len(starts) else starts
     again = np.append(False, hashes[1:] == hashes[:-1]) if len(hashes) else np.zeros(0, bool)
+    repeats = _repeats(hashes, bounds)
     shape = (kinds[starts] * 16 + kinds[ends - 1]) * 8 + np.minimum((ends - starts) // 3, 7) if len(starts) else starts
     for a, b in zip(bounds[:-1], bounds[1:]):
         n = b - a
@@ -70,8 +96,7 @@ def describe(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
             continue
         repeat = again[a:b].copy()
         repeat[0] = False
-        old = np.ones(n, bool)
-        old[np.unique(hashes[a:b], return_index=True)[1]] = False
+        old = repeats[a:b]
         s, e = starts[a], ends[b - 1]
         measures = ((upper[e] - upper[s]) / max(1, letters[e] - letters[s]), (symbols[e] - symbols[s]) / n,
                     repeat.mean(), old.mean() if n >= 50 else 0.75, (plain[a:b] == 0).mean())
