@@ -11,10 +11,15 @@ distance.
 A window is only looked at if it shares three words in a row with an item, at
 the same place but for the allowed edits. The number of allowed edits is such that any passage
 within them does.
+
+Items of a few words leave no room for edits: their whole word sequence is
+looked for. In scripts that put no blanks between words, every character
+counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -27,13 +32,19 @@ from rollcall.llm.words import ALPHANUMERIC, gram_hashes, mix, text_blocks, word
 
 RECALL = 0.98
 EDIT_SHARE = 0.2
-# Shorter items are everyday phrases rather than evidence.
+# Shorter items are only found without edits.
 LEAST_ITEM_WORDS = 8
 SHARED_WORDS = 3
 SAMPLED_PLACES = 3
 # Items are handled in blocks of about so many, which bounds what every task holds.
 ITEMS_PER_BLOCK = 20_000
 
+# UTF-8 of Thai, Lao, Tibetan, Myanmar, Khmer, kana, bopomofo and Chinese characters, and of punctuation.
+_ALONE = re.compile(
+    rb"\xe0[\xb8-\xbf][\x80-\xbf]|\xe1(?:[\x80\x81\x9e\x9f][\x80-\xbf]|\x82[\x80-\x9f])|\xe3\x80[\x85-\x87]|\xe3[\x81-\x84\x87\x90-\xbf][\x80-\xbf]"
+    rb"|[\xe4-\xe9][\x80-\xbf]{2}|\xef(?:[\xa4-\xab][\x80-\xbf]|\xbd[\xa6-\xbf]|\xbe[\x80-\x9f])|\xf0[\xa0-\xbf][\x80-\xbf]{2}")
+_MARKS = re.compile(rb"\xc2[\xa0\xa1\xab\xb7\xbb\xbf]|\xe2\x80[\x80-\xbf]|\xe3\x80[\x80-\x84\x88-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0\xbb-\xbf]|\xef\xbd[\x80\x9b-\xa5]")
+
 _GATE_BITS = 22
 _FINDS = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("edits", pa.int64())])
 
@@ -49,6 +60,16 @@ class Items(NamedTuple):
     tables: list[tuple[int, np.ndarray, np.ndarray]]  # seed of the walk, sampled places, each item's key
 
 
+class ShortItems(NamedTuple):
+    ids: list[int]
+    by_size: list[tuple[int, np.ndarray, np.ndarray]]  # number of words, sorted hashes of the items with so many, their numbers
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts and the bounds of each."""
+    return word_hashes([text if text.isascii() else _ALONE.sub(rb" \g<0> ", _MARKS.sub(b" ", text)) for text in texts], ALPHANUMERIC)
+
+
 def allowed_edits(n: np.ndarray | int) -> np.ndarray:
     """Word edits a copy of n words may have: a fifth, and few enough to leave three words in a row untouched."""
     return np.minimum(np.floor(EDIT_SHARE * np.asarray(n)), np.maximum(0, (np.asarray(n) - SHARED_WORDS) // (SHARED_WORDS + 1))).astype(np.int64)
@@ -79,8 +100,8 @@ def _keys(words: np.ndarray, sizes: np.ndarray, seed: int, places: np.ndarray) -
 
 
 def prepare_items(rows: list[tuple[int, str]]) -> Items | None:
-    """Index items for the search; None if none is long enough."""
-    hashes, bounds = word_hashes([(text or "").encode() for _, text in rows], ALPHANUMERIC)
+    """Index items for the search with edits; None if none is long enough."""
+    hashes, bounds = _words([(text or "").encode() for _, text in rows])
     long = [i for i in range(len(rows)) if bounds[i + 1] - bounds[i] >= LEAST_ITEM_WORDS]
     if not long:
         return None
@@ -99,6 +120,19 @@ def prepare_items(rows: list[tuple[int, str]]) -> Items | None:
     return Items([rows[i][0] for i in long], words, sizes, flat[order], item[order], place[order], gate, _tables(words, sizes))
 
 
+def prepare_short_items(rows: list[tuple[int, str]]) -> ShortItems | None:
+    """Index the items that are too short for edits; None if there are none."""
+    hashes, bounds = _words([(text or "").encode() for _, text in rows])
+    sizes, by_size = np.diff(bounds), []
+    for size in range(1, LEAST_ITEM_WORDS):
+        items = np.flatnonzero(sizes == size)
+        if len(items):
+            whole = np.concatenate([gram_hashes(hashes[bounds[i]:bounds[i + 1]], size) for i in items])
+            order = np.argsort(whole, kind="stable")
+            by_size.append((size, whole[order], items[order]))
+    return ShortItems([item_id for item_id, _ in rows], by_size) if by_size else None
+
+
 def _tables(words: np.ndarray, sizes: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """Add tables until copies of the items with as many random edits as allowed are found at the wanted rate."""
     rng = np.random.default_rng(7)
@@ -125,8 +159,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     Returns ``doc_id``, ``item_id``, ``first_word`` (from 0) and ``n_words`` of the
     passage and its ``edits``; the best place for each document and item.
     Documents without passages have no row. Case and punctuation do not
-    matter. Null texts contain nothing; items that are null or have fewer than
-    eight words are not looked for.
+    matter. Null texts contain nothing. Items of fewer than eight words are found
+    only without edits, so an item of one word is found wherever that word
+    stands; items without words are not looked for. In scripts without blanks
+    between words, such as Chinese, Japanese and Thai, each character is a word.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -135,8 +171,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        index = prepare_items(sorted(map(tuple, rows), key=str))
-        if index is not None:
+        rows = sorted(map(tuple, rows), key=str)
+        index = prepare_items(rows), prepare_short_items(rows)
+        if index != (None, None):
             part = texts.mapInArrow(_search(spark.sparkContext.broadcast(index)),
                                     "doc_id long, item_id long, first_word long, n_words long, edits long")
             found = part if found is None else found.unionByName(part)
@@ -155,18 +192,34 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
 
 def _search(shared) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items: Items = shared.value
+        items, short = shared.value
         for batch in batches:
             ids = batch.column("doc_id")
             for start, texts in text_blocks(batch, "text"):
-                hashes, bounds = word_hashes(texts, ALPHANUMERIC)
-                rows = [{"doc_id": ids[start + d].as_py(), "item_id": items.ids[i], "first_word": a, "n_words": n, "edits": e}
-                        for d, i, a, n, e in _passages(items, hashes, bounds)]
+                hashes, bounds = _words(texts)
+                rows = [{"doc_id": ids[start + d].as_py(), "item_id": index.ids[i], "first_word": a, "n_words": n, "edits": e}
+                        for index, search in ((items, _passages), (short, _short_passages)) if index is not None
+                        for d, i, a, n, e in search(index, hashes, bounds)]
                 yield pa.RecordBatch.from_pylist(rows, _FINDS)
 
     return run
 
 
+def _short_passages(items: ShortItems, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Like ``_passages``, the first place of each short item in each text."""
+    for size, whole, numbers in items.by_size:
+        grams = gram_hashes(hashes, size)
+        low, high = (np.searchsorted(whole, grams, side) for side in ("left", "right"))
+        hits = np.flatnonzero(high > low)
+        doc = np.searchsorted(bounds, hits, "right") - 1
+        inside = hits + size <= bounds[doc + 1]
+        hits, doc = hits[inside], doc[inside]
+        first = np.unique(np.stack([doc, low[hits]], axis=1), axis=0, return_index=True)[1]
+        for d, at in zip(doc[first].tolist(), hits[first].tolist()):
+            for item in numbers[low[at]:high[at]].tolist():
+                yield d, item, int(at - bounds[d]), size, 0
+
+
 def _passages(items: Items, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """Document number, item number, first word, words and edits of each passage in a block of texts."""
     grams = gram_hashes(hashes, SHARED_WORDS)
