@@ -1,16 +1,10 @@
 """Benchmark passages in documents, found in spite of small edits.
 
-Both sides are sequences of words. A random walk turns a sequence into one of
-fixed length such that few word edits change few of its places, which reduces
-edit distance to Hamming distance. Windows of a document that are as long as a
-benchmark item are compared with the items by tables over a few sampled places
-each; the number of tables is raised until edited copies of the items
-themselves are found at the wanted rate. Every find is then checked by its exact edit
-distance.
-
-A window is only looked at if it shares three words in a row with an item, at
-the same place but for the allowed edits. The number of allowed edits is such that any passage
-within them does.
+Both sides are sequences of words. A place in a document is only looked at if it
+shares three words in a row with an item. The number of allowed edits is such
+that any passage within them does. Places whose surroundings hold too few of
+the item's words for a copy are left out, and the rest is checked by its exact
+edit distance, so every passage within the allowed edits is found.
 
 Items of a few words leave no room for edits: their whole word sequence is
 looked for. In scripts that put no blanks between words, every character
@@ -30,12 +24,10 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.words import ALPHANUMERIC, gram_hashes, mix, text_blocks, word_hashes
 
-RECALL = 0.98
 EDIT_SHARE = 0.2
 # Shorter items are only found without edits.
 LEAST_ITEM_WORDS = 8
 SHARED_WORDS = 3
-SAMPLED_PLACES = 3
 # Items are handled in blocks of about so many, which bounds what every task holds.
 ITEMS_PER_BLOCK = 20_000
 
@@ -57,7 +49,7 @@ class Items(NamedTuple):
     gram_item: np.ndarray
     gram_place: np.ndarray
     gate: np.ndarray      # a flag for the leading bits of the gram hashes
-    tables: list[tuple[int, np.ndarray, np.ndarray]]  # seed of the walk, sampled places, each item's key
+    vocabulary: np.ndarray  # sorted hashes of each item with each of its words
 
 
 class ShortItems(NamedTuple):
@@ -75,30 +67,6 @@ def allowed_edits(n: np.ndarray | int) -> np.ndarray:
     return np.minimum(np.floor(EDIT_SHARE * np.asarray(n)), np.maximum(0, (np.asarray(n) - SHARED_WORDS) // (SHARED_WORDS + 1))).astype(np.int64)
 
 
-def walk(words: np.ndarray, sizes: np.ndarray, seed: int, last: int) -> np.ndarray:
-    """The random-walk embedding of each row of words, up to place ``last``.
-
-    At every place the current word is written down, then a coin that depends
-    on the place and the word decides whether to go on to the next word.
-    """
-    rows, at = np.arange(len(words)), np.zeros(len(words), np.int64)
-    out = np.zeros((len(words), last + 1), np.uint64)
-    for place in range(last + 1):
-        current = np.where(at < sizes, words[rows, np.minimum(at, words.shape[1] - 1)], np.uint64(0))
-        out[:, place] = current
-        coin = mix(current + np.uint64((seed * 1_000_003 + place) * 0x9E3779B97F4A7C15 % 2**64))
-        at += (coin >> np.uint64(63)).astype(np.int64)
-    return out
-
-
-def _keys(words: np.ndarray, sizes: np.ndarray, seed: int, places: np.ndarray) -> np.ndarray:
-    """One key per row from the sampled places, which are shares of its length in the walk."""
-    wanted = (places[None, :] * 2 * sizes[:, None]).astype(np.int64)
-    embedded = walk(words, sizes, seed, int(wanted.max(initial=0)))
-    picked = np.take_along_axis(embedded, wanted, axis=1)
-    return mix((picked * (2 * np.arange(1, len(places) + 1, dtype=np.uint64) + np.uint64(1))).sum(axis=1, dtype=np.uint64))
-
-
 def prepare_items(rows: list[tuple[int, str]]) -> Items | None:
     """Index items for the search with edits; None if none is long enough."""
     hashes, bounds = _words([(text or "").encode() for _, text in rows])
@@ -117,7 +85,8 @@ def prepare_items(rows: list[tuple[int, str]]) -> Items | None:
     order = np.argsort(flat, kind="stable")
     gate = np.zeros(1 << _GATE_BITS, bool)
     gate[flat >> np.uint64(64 - _GATE_BITS)] = True
-    return Items([rows[i][0] for i in long], words, sizes, flat[order], item[order], place[order], gate, _tables(words, sizes))
+    vocabulary = np.unique(np.concatenate([_item_words(words[k, :n], np.full(n, k)) for k, n in enumerate(sizes)]))
+    return Items([rows[i][0] for i in long], words, sizes, flat[order], item[order], place[order], gate, vocabulary)
 
 
 def prepare_short_items(rows: list[tuple[int, str]]) -> ShortItems | None:
@@ -133,25 +102,6 @@ def prepare_short_items(rows: list[tuple[int, str]]) -> ShortItems | None:
     return ShortItems([item_id for item_id, _ in rows], by_size) if by_size else None
 
 
-def _tables(words: np.ndarray, sizes: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Add tables until copies of the items with as many random edits as allowed are found at the wanted rate."""
-    rng = np.random.default_rng(7)
-    tried = rng.choice(len(words), min(len(words), 2000), replace=False)
-    tried = np.repeat(tried, 4)
-    copies, lengths = np.zeros_like(words[tried]), sizes[tried].copy()
-    for row, i in enumerate(tried):
-        copy = words[i, :sizes[i]].copy()
-        copy[rng.choice(len(copy), allowed_edits(len(copy)), replace=False)] = rng.integers(1, 2**63, allowed_edits(len(copy)))
-        copies[row, :len(copy)] = copy
-    found, tables = np.zeros(len(tried), bool), []
-    while found.mean() < RECALL and len(tables) < 200:
-        seed, places = len(tables), np.sort(rng.random(SAMPLED_PLACES))
-        keys = _keys(words, sizes, seed, places)
-        found |= _keys(copies, lengths, seed, places) == keys[tried]
-        tables.append((seed, places, keys))
-    return tables
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   item_id_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Every benchmark item that a document contains, with at most a fifth of its words edited.
@@ -232,9 +182,10 @@ def _passages(items: Items, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[
     item, start = items.gram_item[entry], np.repeat(hits, high - low) - items.gram_place[entry]
     doc = np.searchsorted(bounds, np.repeat(hits, high - low), "right") - 1
     windows = np.unique(np.stack([doc, item, start], axis=1), axis=0)
-    for at in range(0, len(windows), 20_000):
-        doc, item, start = windows[at:at + 20_000].T
-        near = np.flatnonzero(_alike(items, hashes, bounds, doc, item, start))
+    step = max(1, 2_000_000 // int(items.sizes.max()))
+    for at in range(0, len(windows), step):
+        doc, item, start = windows[at:at + step].T
+        near = np.flatnonzero(_enough_words(items, hashes, bounds, doc, item, start))
         for d, i, s in zip(doc[near].tolist(), item[near].tolist(), start[near].tolist()):
             n, slack = int(items.sizes[i]), int(allowed_edits(items.sizes[i]))
             first, end = max(bounds[d], s - slack), min(bounds[d + 1], s + n + slack)
@@ -243,25 +194,19 @@ def _passages(items: Items, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[
                 yield d, i, int(first - bounds[d]) + a, b - a, edits
 
 
-def _alike(items: Items, hashes: np.ndarray, bounds: np.ndarray, doc: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Whether a window agrees with its item in one of the tables."""
-    sizes = items.sizes[item]
-    place = start[:, None] + np.arange(int(sizes.max()))
-    inside = (place >= bounds[doc][:, None]) & (place < bounds[doc + 1][:, None]) & (place - start[:, None] < sizes[:, None])
-    words = np.where(inside, hashes[np.clip(place, 0, len(hashes) - 1)], np.uint64(0))
-    open_ = np.arange(len(doc))
-    alike = np.zeros(len(doc), bool)
-    # Most windows share only an everyday phrase with the item and too few words for a copy.
-    common = (words == items.words[item][:, :words.shape[1]]).sum(axis=1)
-    alike[common == sizes] = True
-    open_ = np.flatnonzero(~alike)
-    for seed, places, keys in items.tables:
-        if not len(open_):
-            break
-        same = _keys(words[open_], sizes[open_], seed, places) == keys[item[open_]]
-        alike[open_[same]] = True
-        open_ = open_[~same]
-    return alike
+def _item_words(words: np.ndarray, item: np.ndarray) -> np.ndarray:
+    return mix(words + item.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _enough_words(items: Items, hashes: np.ndarray, bounds: np.ndarray, doc: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether the text around each window holds as many of the item's words as any copy within the allowed edits."""
+    sizes, slack = items.sizes[item], allowed_edits(items.sizes[item])
+    place = (start - slack)[:, None] + np.arange(int((sizes + 2 * slack).max()))
+    inside = (place >= bounds[doc][:, None]) & (place < np.minimum(bounds[doc + 1], start + sizes + slack)[:, None])
+    row, column = np.nonzero(inside)
+    wanted = _item_words(hashes[place[row, column]], item[row])
+    at = np.minimum(np.searchsorted(items.vocabulary, wanted), len(items.vocabulary) - 1)
+    return np.bincount(row[items.vocabulary[at] == wanted], minlength=len(doc)) >= sizes - slack
 
 
 def closest_part(item: list[int], text: list[int]) -> tuple[int, int, int]:
