@@ -3,7 +3,7 @@
 Texts are reduced to lower-case words, so punctuation, case and line breaks do
 not matter. A rule is a pattern over these words with a label, a weight and a
 keyword; only rules whose keyword occurs in the text are tried. Rules are
-ordered from complete statements to bare names. A find that lies inside one of
+ordered from the licenses' own sentences and SPDX tags over complete statements to bare names. A find that lies inside one of
 an earlier rule is dropped, so "GNU Lesser General Public License" is not also
 reported as the general one.
 
@@ -31,14 +31,14 @@ BASE_PHRASES = {
 
 # License families: label, keyword that every name form holds, pattern of the name.
 FAMILIES = [
-    ("mit", "mit", "(?:the )?(?:mit|expat)"),
+    ("mit", "mit", "(?:the )?mit"),
+    ("mit", "expat", "(?:the )?expat"),
     ("bsd-2-clause", "bsd", "(?:the )?(?:simplified bsd|freebsd|(?:2|two) clause bsd|bsd (?:2|two) clause)"),
     ("bsd-3-clause", "bsd", "(?:the )?(?:new bsd|modified bsd|revised bsd|(?:3|three) clause bsd|bsd (?:3|three) clause)"),
     ("bsd-4-clause", "bsd", "(?:the )?(?:original bsd|(?:4|four) clause bsd|bsd (?:4|four) clause)"),
+    ("bsd", "bsd", "(?:the )?bsd"),
     ("isc", "isc", "(?:the )?isc"),
     ("zlib", "zlib", "(?:the )?zlib(?: libpng)?"),
-    ("unlicense", "unlicense", "the unlicense"),
-    ("wtfpl", "wtfpl", "(?:the )?wtfpl"),
     ("artistic", "artistic", "(?:the )?artistic"),
     ("python", "python", "(?:the )?python software foundation"),
     ("php", "php", "(?:the )?php"),
@@ -75,6 +75,59 @@ VERSIONED = [
 SHORT_NAMES = {"gpl": ("1", "2", "3"), "lgpl": ("2", "2.1", "3"), "agpl": ("1", "3"), "apache": ("1.1", "2"),
                "mpl": ("1.1", "2"), "epl": ("1", "2"), "eupl": ("1.1", "1.2"), "cddl": ("1", "1.1"), "gfdl": ("1.2", "1.3")}
 
+# Names that say "license" themselves, and names that mean one only where a text grants something under them.
+WHOLE_NAMES = ("unlicense", "wtfpl", "gpl", "lgpl", "agpl", "gfdl")
+GRANTED_NAMES = ("mit", "bsd", "isc", "zlib", "apache", "mpl", "epl", "eupl", "cddl", "ofl", "odbl", "upl")
+
+_BSD = "redistribution and use in source and binary forms"
+_FREE = "permission is hereby granted free of charge"
+# Sentences by which a license's own text is known: label, keyword, pattern. Longer ones come first where texts begin alike.
+SENTENCES = [
+    ("apache-1.1", _BSD, _BSD + r" (?:\S+ ){0,200}?apache software foundation"),
+    ("openssl", _BSD, _BSD + r" (?:\S+ ){0,200}?openssl project"),
+    ("php", _BSD, _BSD + r" (?:\S+ ){0,250}?this product includes php software"),
+    ("bsd-4-clause", _BSD, _BSD + r" (?:\S+ ){0,200}?all advertising materials mentioning features"),
+    ("bsd-3-clause", _BSD, _BSD + r" (?:\S+ ){0,200}?(?:neither the names? of|names? of (?:\S+ ){1,20}?may not be used to endorse)"),
+    ("bsd-2-clause", _BSD, _BSD),
+    ("boost-1", _FREE, _FREE + " to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ncsa", _FREE, _FREE + r" to any person obtaining a copy of (?:\S+ ){1,12}?to deal with the software"),
+    ("ofl", _FREE, _FREE + " to any person obtaining a copy of the font software"),
+    ("mit", _FREE, _FREE),
+    ("upl", "permission is hereby granted", r"subject to the condition set forth below permission is hereby granted"),
+    ("postgresql", "without a written agreement", r"permission to use copy modify and distribute (?:\S+ ){1,12}?without fee and without a written agreement"),
+    ("isc", "with or without fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "with or without fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "be held liable", "in no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck you want to", "do what the fuck you want to(?: public licen[cs]e)?"),
+    ("apache-2", "use reproduction and distribution", "terms and conditions for use reproduction and distribution"),
+    ("artistic", "a package may be copied", "the conditions under which a package may be copied"),
+    ("artistic", "free software package may be copied", "the terms under which a given free software package may be copied"),
+    ("python", "between the python software foundation", "agreement is between the python software foundation"),
+    ("ruby", "give away verbatim copies", "make and give away verbatim copies of the source form of the software without restriction"),
+    ("vim", "unmodified copies of vim", "no restrictions on distributing unmodified copies of vim"),
+    ("ms-rl", "governs use of the accompanying software", r"this license governs use of the accompanying software (?:\S+ ){1,400}?reciprocal grants"),
+    ("ms-pl", "governs use of the accompanying software", "this license governs use of the accompanying software"),
+    ("cc0", "laws of most jurisdictions", "the laws of most jurisdictions throughout the world automatically confer exclusive copyright"),
+    *((f"{label}-{v}", "published by the free software foundation",
+       f"gnu {kind}general public license as published by the free software foundation (?:either )?version {v.replace('.', ' ')}(?! [1-9] )")
+      for label, kind, versions in (("lgpl", "lesser ", ("2.1", "3")), ("lgpl", "library ", ("2",)), ("agpl", "affero ", ("3",)), ("gpl", "", ("1", "2", "3")))
+      for v in versions),
+]
+
+# SPDX identifiers in words: label, pattern.
+SPDX = [
+    ("mit", "mit"), ("bsd-2-clause", "bsd 2 clause"), ("bsd-3-clause", "bsd 3 clause"), ("bsd-4-clause", "bsd 4 clause"), ("0bsd", "0bsd"),
+    ("isc", "isc"), ("zlib", "zlib"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"), ("artistic", "artistic [12] 0"), ("python", "(?:psf|python) 2 0"),
+    ("php", "php 3 01?"), ("postgresql", "postgresql"), ("openssl", "openssl"), ("ruby", "ruby"), ("vim", "vim"), ("ofl", "ofl 1 [01]"),
+    ("odbl", "odbl 1 0"), ("ms-pl", "ms pl"), ("ms-rl", "ms rl"), ("upl", "upl 1 0"), ("ncsa", "ncsa"), ("boost-1", "bsl 1 0"), ("cc0", "cc0 1 0"),
+    *((f"{name}-{v}", f"{name} {v.replace('.', ' ') if '.' in v else v + ' 0'}") for name, versions in (
+        ("apache", ("1", "1.1", "2")), ("lgpl", ("2", "2.1", "3")), ("agpl", ("1", "3")), ("gpl", ("1", "2", "3")), ("gfdl", ("1.1", "1.2", "1.3")),
+        ("mpl", ("1", "1.1", "2")), ("epl", ("1", "2")), ("eupl", ("1.1", "1.2")), ("cddl", ("1", "1.1")), ("afl", ("2.1", "3")),
+        ("osl", ("1", "2.1", "3"))) for v in versions),
+    *((f"cc-{kind.replace(' ', '-')}", rf"cc {kind} \d \d") for kind in ("by nc nd", "by nc sa", "by nc", "by nd", "by sa", "by")),
+]
+
 # Creative Commons elements: label, short form, long form.
 CC_ELEMENTS = [
     ("cc-by-nc-nd", "by nc nd", "attribution non ?commercial no ?deriv(?:ative|ativ)e?s?(?: works)?"),
@@ -125,9 +178,16 @@ def signature_rules() -> list[Rule]:
         tail = f" {version}" if version else ""
         names.append((label, "cc", f"(?:the )?(?:a )?cc {short}{tail}"))
         names.append((label, "creative", f"(?:the )?(?:a )?creative commons {long}{tail}"))
-    rules = [Rule(label, keyword.encode(), weight, re.compile(f"(?<= ){grant.format(name)}(?= )".encode()))
+    names += [(name, name, f"(?:the )?(?:gnu )?{name}(?: licen[cs]e)?") for name in WHOLE_NAMES]
+    before = rf"spdx license identifier (?:(?:{'|'.join(name for _, name in SPDX)}) (?:only |or later )?(?:with \S+ (?:\S+ ){{0,4}}?)?(?:or|and) ){{0,6}}?"
+    exact = [Rule(label, keyword.encode(), 1.0, re.compile(f"(?<= ){sentence}(?= )".encode())) for label, keyword, sentence in SENTENCES]
+    exact += [Rule(label, b"spdx license identifier", 1.0, re.compile(f"(?<= ){before}({name})(?= )".encode())) for label, name in SPDX]
+    granted = [Rule(name, name.encode(), 0.85, re.compile(
+        f"(?<= )(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{name}(?= )".encode()))
+        for name in GRANTED_NAMES]
+    rules = exact + [Rule(label, keyword.encode(), weight, re.compile(f"(?<= ){grant.format(name)}(?= )".encode()))
              for weight, grant in GRANTS for label, keyword, name in names]
-    return rules + [Rule(label, keyword.encode(), weight, re.compile(f"(?<= ){pattern}(?= )".encode()))
+    return rules + granted + [Rule(label, keyword.encode(), weight, re.compile(f"(?<= ){pattern}(?= )".encode()))
                     for label, keyword, weight, pattern in NOTICES]
 
 
@@ -140,7 +200,8 @@ RULES = signature_rules()
 _BASE = [(f" {phrase} ".encode(), label) for phrase, label in BASE_PHRASES.items()]
 # A text without any of these cannot match a rule.
 _GATES = (b"license", b"licence", b" cc", b"creative commons", b"rights reserved", b"public domain", b"proprietary",
-          b"unauthorized", *(f" {short}".encode() for short in SHORT_NAMES))
+          b"unauthorized", b"ed under ", b"available under ", *(f" {name}".encode() for name in (*SHORT_NAMES, *WHOLE_NAMES)),
+          *{keyword.encode() for _, keyword, _ in SENTENCES})
 
 
 class Find(NamedTuple):
@@ -164,8 +225,9 @@ def find_statements(words: bytes) -> list[Find]:
     for number, rule in enumerate(RULES):
         if present[rule.keyword]:
             for match in rule.pattern.finditer(words):
-                if not any(f.start <= match.start() and match.end() <= f.end for f in kept):
-                    kept.append(Find(*match.span(), number))
+                start, end = match.span(match.lastindex or 0)  # of an SPDX tag only the identifier
+                if not any(f.start <= start and end <= f.end for f in kept):
+                    kept.append(Find(start, end, number))
     return kept
 
 
