@@ -95,11 +95,26 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
-    """The documents with the smallest id of their class; see ``near_duplicate_classes``."""
-    id_column = options.get("id_column", "doc_id")
+    """One row of each class, with the smallest id in it; see ``near_duplicate_classes``.
+
+    Of several rows with that id one stays. A row without an id gets one made
+    from its text, so that it is a document like any other here and in later
+    steps. Made ids are above 7 * 2^60: copies that have an id of their own are
+    usually preferred.
+    """
+    id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
+    made = F.lit(2**63 - 1) - F.pmod(F.xxhash64(text_column), F.lit(1 << 60))
+    docs = docs.withColumn(id_column, F.coalesce(F.col(id_column).cast("long"), made))
     classes = near_duplicate_classes(docs, **options)
-    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(kept, id_column, "left_semi")
+    kept = materialize(classes.groupBy(F.col("doc_id").alias(id_column)).agg(F.count("*").alias("rows"), F.min("component_id").alias("class"))
+                       .where(F.col("class") == F.col(id_column)).drop("class"))
+    once = docs.join(kept.where("rows = 1"), id_column, "left_semi")
+    if kept.where("rows > 1").isEmpty():
+        return once
+    # Only the rows of repeated ids are grouped; the one whose text has the smallest hash stays.
+    repeated = docs.join(kept.where("rows > 1"), id_column, "left_semi")
+    chosen = repeated.groupBy(id_column).agg(F.min_by(F.struct(*docs.columns), F.xxhash64(text_column)).alias("row")).select("row.*")
+    return once.unionByName(chosen)
 
 
 _PROFILE = "doc_id long, n_shingles long, fingerprint binary, parts binary, chunk int, counts binary"
