@@ -13,6 +13,7 @@ from rollcall.llm.main_text import extract_main_text
 from rollcall.llm.mixing import mixed_documents
 from rollcall.llm.piece_counter import count_tokens
 from rollcall.llm.quality import document_quality
+from rollcall.llm.secret_scan import document_secrets
 from rollcall.llm.token_files import token_file_checksums
 
 
@@ -68,3 +69,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of each document and whether it is good enough to keep."""
     return document_quality(_table(spark, root, "documents"))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of each document, open and encoded."""
+    return document_secrets(_table(spark, root, "documents"))
