@@ -55,3 +55,27 @@ def materialize_partitioned(df: DataFrame) -> DataFrame:
         return materialize(df)
     finally:
         conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+class Steps:
+    """Tables that a long computation writes on its way and drops once they are not needed.
+
+    They lie in a new folder under the shared one, so they survive lost
+    executors. Only what this object wrote is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.written = spark, scratch_dir(spark, name), 0
+
+    def keep(self, df: DataFrame, group: str = "kept") -> DataFrame:
+        """Compute ``df`` once, as a table of ``group``."""
+        self.written += 1
+        path = f"{self.path}/{group}/{self.written}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, group: str) -> None:
+        """Delete the tables of a group; nothing may read them afterwards."""
+        jvm, context = self.spark._jvm, self.spark.sparkContext
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{group}")
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
