@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.session import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Smallest reachable id of every id that has a link.
 
     ``links`` has the columns ``a`` and ``b``; direction, repeats and self
     links do not matter. Returns ``doc_id`` and ``component_id``; ids without
-    links to others are left out.
+    links to others are left out. ``keep`` computes a table once, for several
+    readers.
 
     Each pass first hangs the larger neighbours of every node on its smallest
     neighbour, then the smaller ones, so long chains shrink to stars in a
     number of passes that grows with the logarithm of their length. No
     node's neighbours are ever gathered in one place.
     """
-    edges = materialize(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+    edges = keep(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                         .where("hi <> lo").distinct())
     before = None
     while True:
@@ -29,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.groupBy(F.col("hi").alias("doc_id")).agg(F.min("lo").alias("component_id")).unionByName(
                 edges.select(F.col("lo").alias("doc_id"), F.col("lo").alias("component_id")).distinct())
         before = state
-        edges = materialize(_hang_smaller(_hang_larger(edges)))
+        edges = keep(_hang_smaller(_hang_larger(edges)))
 
 
 def _hang_larger(edges: DataFrame) -> DataFrame:

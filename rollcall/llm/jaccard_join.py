@@ -15,6 +15,11 @@ connect. The join works on regions of the metric space:
   then taken out, and what is left of the region is joined again. A region is
   finished once its members are known to be connected, so groups of thousands
   of copies take one round and never produce all their pairs.
+* **Groups that stay apart.** Members of a large region leave it if what they
+  share with all other classes together is too little for a link. What is left
+  of the region is divided into the Voronoi regions of its pivot documents. A
+  member is replicated to another pivot's region only if, by the triangle
+  inequality, somebody there may be within the join distance.
 * **Exactness.** Pairs are first bounded by size and by the distance of each
   part of the shingle space (again the triangle inequality), then compared by
   their whole sets. Rarity only orders the shingles: any order gives the same
@@ -34,14 +39,15 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
 from rollcall.llm.words import gram_hashes, text_blocks, word_hashes
-from rollcall.session import materialize
+from rollcall.session import Steps, materialize
 
 RARITY_BITS = 20
 _CHUNK = 4096
 _PARTS = 128
 FILTER_BITS = 24
 
-# A region has one pivot document in the first round, which connects groups of copies, then so many times more each round.
+# A region has one pivot document in the first round, which connects groups of copies. Then regions with up to so many
+# members have all as pivots, and larger ones have so many times more each round.
 PIVOT_GROWTH = 16
 
 
@@ -55,35 +61,48 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     ``n_shingles`` and ``component_id``, the smallest id in the class. An id
     that occurs on several rows is one document whose texts share a class.
     """
+    steps = Steps(docs.sparkSession, "similar")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    read = materialize(texts.mapInArrow(_profile(shingle_words), _PROFILE))
+    read = steps.keep(texts.mapInArrow(_profile(shingle_words), _PROFILE))
     profiles = read.where("chunk is null").select("doc_id", "n_shingles", "fingerprint", "parts")
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(read))
 
-    copies = materialize(profiles.where("n_shingles > 0").groupBy("fingerprint").agg(
+    copies = steps.keep(profiles.where("n_shingles > 0").groupBy("fingerprint").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts")))
     distinct = copies.select(F.col("first_id").alias("doc_id"), "n_shingles", "parts")
     windows = texts.mapInArrow(_windows(shingle_words, percent, rarity), "doc_id long, n int, regions array<long>")
-    windows = materialize(windows.join(distinct.select("doc_id").distinct(), "doc_id", "left_semi"))
-
+    windows = steps.keep(windows.join(distinct.select("doc_id").distinct(), "doc_id", "left_semi"), "state0")
     members = windows.select("doc_id", "n", F.posexplode("regions").alias("at", "region")).select(
         "doc_id", "region", "n", (F.col("n") - F.col("at")).alias("rest"), F.col("doc_id").alias("class"))
-    links, classes, pivots = None, None, 1
+
+    sets = _WholeSets(texts, shingle_words)
+    links = classes = None
+    pivots, turn = 1, 0
     while True:
-        pairs, members = _meet(members, pivots, percent)
-        found = _verified(pairs, distinct, texts, shingle_words, percent)
+        turn += 1
+        state, group = f"state{turn}", f"round{turn}"
+
+        def keep(df: DataFrame) -> DataFrame:
+            return steps.keep(df, group)
+
+        if turn > 1:
+            members = _with_partners(members, sets, percent, keep)
+        pairs, members, chosen = _meet(members, pivots, percent, keep)
+        found = _linked_pairs(pairs, distinct, sets, percent, keep)
         if found is not None:
-            links = found if links is None else links.unionByName(found)
-            classes = materialize(connected_components(links))
+            links = steps.keep(found if links is None else links.unionByName(found), state)
+            classes = steps.keep(connected_components(links, keep), state)
+        elif links is not None:
+            links, classes = steps.keep(links, state), steps.keep(classes, state)
+        members = _mixed(_classed(members, classes), keep)
+        if not members.isEmpty() and turn > 1:
+            members = _mixed(_voronoi_regions(members, _classed(chosen.withColumnRenamed("pivot", "doc_id"), classes), sets, percent, keep), keep)
+        members = steps.keep(members, state)
+        steps.drop(group)
+        steps.drop(f"state{turn - 1}")
         if members.isEmpty():
             break
-        members = members.drop("class")
-        if classes is None:
-            members = members.withColumn("class", F.col("doc_id"))
-        else:
-            members = members.join(classes, "doc_id", "left").select(
-                "doc_id", "region", "n", "rest", F.coalesce("component_id", "doc_id").alias("class"))
-        pivots *= PIVOT_GROWTH
+        pivots = min(pivots * PIVOT_GROWTH, 1 << 40)
 
     named = copies.select("fingerprint", F.col("first_id"))
     out = profiles.join(named, "fingerprint", "left")
@@ -211,8 +230,23 @@ def _windows(size: int, percent: int, rarity) -> Callable:
     return run
 
 
-def _meet(members: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of a pivot document and a member of its region, and the members that go on to the next round.
+def _classed(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """Set the ``class`` of each ``doc_id`` as it is known now."""
+    rows = rows.drop("class")
+    if classes is None:
+        return rows.withColumn("class", F.col("doc_id"))
+    return rows.join(classes, "doc_id", "left").withColumn("class", F.coalesce("component_id", "doc_id")).drop("component_id")
+
+
+def _mixed(members: DataFrame, keep: Callable) -> DataFrame:
+    """The members of regions that hold more than one class; the others are finished."""
+    members = keep(members)
+    mixed = members.groupBy("region").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    return members.join(mixed.select("region"), "region", "left_semi")
+
+
+def _meet(members: DataFrame, pivots: int, percent: int, keep: Callable) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs of a pivot document and a member of its region, the members that go on, and the pivots.
 
     The pivots of a region come from different classes where there are any.
     They are the members that have the fewest rarer shingles than the
@@ -227,14 +261,16 @@ def _meet(members: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, Dat
     def enough(rest: Column, sizes: Column) -> Column:
         return rest * (100 + percent) >= sizes * percent
 
-    regions = (members.groupBy("region").agg(F.min("n").alias("least_n"), F.min("class").alias("low"), F.max("class").alias("high"))
-               .where("low <> high").drop("low", "high"))
+    regions = members.groupBy("region").agg(F.min("n").alias("least_n"), F.min("class").alias("low"), F.max("class").alias("high"),
+                                            F.count("*").alias("size")).where("low <> high").drop("low", "high")
     rank = (F.col("n") - F.col("rest")) * (1 << 40) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
-    open_ = materialize(members.join(regions, "region").where(enough(F.col("rest"), F.col("n") + F.col("least_n")))
-                        .drop("least_n").withColumn("rank", rank)
-                        .withColumn("place", F.pmod(F.xxhash64("class"), F.lit(pivots))))
+    place = F.pmod(F.xxhash64("class" if pivots <= PIVOT_GROWTH else "doc_id"), F.lit(pivots))
+    if pivots > 1:
+        place = F.when(F.col("size") <= PIVOT_GROWTH, F.xxhash64("doc_id")).otherwise(place)
+    open_ = keep(members.join(regions, "region").where(enough(F.col("rest"), F.col("n") + F.col("least_n")))
+                 .withColumn("rank", rank).withColumn("place", place).drop("least_n", "size"))
     first = open_.groupBy("region", "place").agg(F.min("rank").alias("rank"))
-    chosen = materialize(open_.join(first, ["region", "place", "rank"]).select(
+    chosen = keep(open_.join(first, ["region", "place", "rank"]).select(
         "region", F.col("doc_id").alias("pivot"), F.col("class").alias("pivot_class"), F.col("n").alias("pivot_n"),
         F.col("rest").alias("pivot_rest")))
     pairs = (open_.join(chosen, "region")
@@ -242,27 +278,79 @@ def _meet(members: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, Dat
              .where(enough(F.least("rest", "pivot_rest"), F.col("n") + F.col("pivot_n")))
              .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
     rest = open_.drop("rank", "place").join(chosen.select("region", F.col("pivot").alias("doc_id")), ["region", "doc_id"], "left_anti")
-    return pairs, rest
+    return pairs, rest, chosen.select("region", "pivot")
+
+
+class _WholeSets:
+    """Reads the whole shingle sets of some documents again, instead of keeping them for all."""
+
+    def __init__(self, texts: DataFrame, size: int):
+        self.texts, self.size = texts, size
 
+    def of(self, ids: DataFrame) -> DataFrame:
+        """``doc_id`` and ``shingles`` of the documents in ``ids``, and perhaps of a few others."""
+        wanted = self.texts.sparkSession.sparkContext.broadcast(id_filter(ids))
+        bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+        return self.texts.withColumn("bit", bit).mapInArrow(_whole_sets(self.size, wanted), "doc_id long, shingles binary")
 
-def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
+    def overlaps(self, pairs: DataFrame, keep: Callable) -> DataFrame:
+        """``a``, ``b`` and the Jaccard overlap of each pair, as ``common`` and ``total`` shingles."""
+        sets = keep(self.of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
+        return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+                .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+                .mapInArrow(_overlaps, "a long, b long, common long, total long"))
+
+
+def _linked_pairs(pairs: DataFrame, distinct: DataFrame, sets: _WholeSets, percent: int, keep: Callable) -> DataFrame | None:
     """The pairs that link, from their whole sets; None if no pair can."""
     side = lambda name: distinct.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                         F.col("parts").alias(f"parts_{name}"))
     near = (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
             .mapInArrow(_within_reach(percent), "a long, b long"))
-    near = materialize(near.distinct())
+    near = keep(near.distinct())
     if near.isEmpty():
         return None
-    wanted = id_filter(near.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
-    sets = (texts.withColumn("bit", bit).mapInArrow(
-        _whole_sets(size, texts.sparkSession.sparkContext.broadcast(wanted)), "doc_id long, shingles binary"))
-    sets = materialize(sets)
-    both = (near.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    return materialize(both.mapInArrow(_linked(percent), "a long, b long"))
+    return sets.overlaps(near, keep).where(100 * F.col("common") >= percent * F.col("total")).select("a", "b")
+
+
+def _with_partners(members: DataFrame, sets: _WholeSets, percent: int, keep: Callable) -> DataFrame:
+    """Members of small regions, and those of large ones that have enough in common with other classes.
+
+    No document is nearer than all documents of other classes taken as one set,
+    so two groups that differ throughout part at once, whatever their sizes.
+    """
+    regions = keep(members.groupBy("region").agg(F.count("*").alias("size"), F.min("n").alias("least_n")))
+    large = keep(members.join(regions.where(F.col("size") > PIVOT_GROWTH), "region"))
+    if large.isEmpty():
+        return members
+    docs = keep(large.select("doc_id", "class").distinct())
+    each = keep(sets.of(docs).join(docs, "doc_id").mapInArrow(_shingle_rows, "doc_id long, class long, shingle long"))
+    shared = each.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    common = each.join(shared.select("shingle"), "shingle").groupBy("doc_id").agg(F.count("*").alias("common"))
+    total = F.col("n") + F.greatest("least_n", "common") - F.col("common")
+    return members.join(regions.where(F.col("size") <= PIVOT_GROWTH).select("region"), "region", "left_semi").unionByName(
+        large.join(common, "doc_id").where(100 * F.col("common") >= percent * total).select(*members.columns))
+
+
+def _voronoi_regions(members: DataFrame, pivots: DataFrame, sets: _WholeSets, percent: int, keep: Callable) -> DataFrame:
+    """Divide regions among their pivot documents, one of each class.
+
+    A member belongs to its nearest pivot. It is replicated to others whose
+    members may be within the join distance r: their pivot is at most 2 r
+    farther than the nearest one, and at most r farther than its own members are.
+    """
+    reach = 1 - percent / 100 + 1e-9
+    centres = pivots.groupBy("region", "class").agg(F.min("doc_id").alias("pivot")).drop("class")
+    met = keep(members.join(centres, "region"))
+    away = sets.overlaps(met.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), keep).select(
+        F.col("a").alias("doc_id"), F.col("b").alias("pivot"), (1 - F.col("common") / F.col("total")).alias("away"))
+    met = keep(met.join(away, ["doc_id", "pivot"]))
+    homes = met.groupBy("region", "doc_id").agg(F.min(F.struct("away", "pivot")).alias("home"))
+    radius = homes.groupBy("region", F.col("home.pivot").alias("pivot")).agg(F.max("home.away").alias("radius"))
+    return (met.join(homes, ["region", "doc_id"]).join(radius, ["region", "pivot"])
+            .where((F.col("away") <= F.col("home.away") + 2 * reach) & (F.col("away") <= F.col("radius") + reach))
+            .withColumn("region", F.xxhash64("region", "pivot")).select(*members.columns))
 
 
 def _within_reach(percent: int) -> Callable:
@@ -309,14 +397,20 @@ def _whole_sets(size: int, wanted) -> Callable:
     return run
 
 
-def _linked(percent: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        common, total = [], []
+        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
+            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+            common.append(len(np.intersect1d(a, b, assume_unique=True)))
+            total.append(len(a) + len(b) - common[-1])
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(total, pa.int64())],
+                                         names=["a", "b", "common", "total"])
 
-    return run
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, group, shingles in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "class", "shingles"))):
+            shingles = np.frombuffer(shingles, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), v)) for v in (doc_id, group)] + [pa.array(shingles)],
+                                             names=["doc_id", "class", "shingle"])
