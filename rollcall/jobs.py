@@ -14,10 +14,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.plans import analyses, checks, cohort, exports, measures, schools, segment
+from rollcall.plans import analyses, checks, cohort, exports, measures, planning, schools, segment
 from rollcall.plans import census as census_plans
 from rollcall.session import materialize, scratch_dir
 from rollcall.sources.tables import StoredCensus
+from rollcall.sources.year_load import load_years
 from rollcall.streaming import enrolment as enrolment_stream
 
 
@@ -325,6 +326,43 @@ def gender_parity_index(spark: SparkSession, root: str) -> DataFrame:
     return schools.gender_parity_index(_census(spark, root))
 
 
+# ---------------------------------------------------------------- planning
+
+def census_year_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the tables into one folder per year and return what was loaded, repeated and put aside."""
+    return load_years(spark, root, scratch_dir(spark, "census_year_load"))
+
+
+def missing_returns(spark: SparkSession, root: str) -> DataFrame:
+    return planning.missing_returns(_census(spark, root))
+
+
+def teacher_redeployment_plan(spark: SparkSession, root: str) -> DataFrame:
+    return planning.teacher_redeployment_plan(_census(spark, root))
+
+
+def facility_progress(spark: SparkSession, root: str) -> DataFrame:
+    return planning.facility_progress(_census(spark, root))
+
+
+def block_secondary_access(spark: SparkSession, root: str) -> DataFrame:
+    return planning.block_secondary_access(_census(spark, root))
+
+
+def retention_driver_model(spark: SparkSession, root: str) -> DataFrame:
+    seg, coh = _facts(spark, root)
+    return analyses.retention_driver_model(materialize(seg), coh)
+
+
+def district_report_card(spark: SparkSession, root: str) -> DataFrame:
+    """Write the report cards as a CSV export and return the written rows."""
+    seg, coh = _facts(spark, root)
+    cards = planning.district_report_card(materialize(seg), materialize(coh), _census(spark, root).lookup())
+    path = exports.export_path(scratch_dir(spark, "district_report_card"), "district_report_card")
+    exports.write_csv_export(cards, path)
+    return exports.read_csv_export(spark, path, cards.schema)
+
+
 # ------------------------------------------------------------------ checks
 
 def check_export_integrity(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from rollcall.session import materialize
 
 ColumnOrName = Column | str
 
+# Predictors count as dependent if the smallest eigenvalue of their correlation matrix is below this.
+DEPENDENT = 1e-10
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -64,6 +68,49 @@ def linear_trend(df: DataFrame, x: ColumnOrName, y: ColumnOrName,
     return df.groupBy(*by).agg(*agg) if by else df.agg(*agg)
 
 
+def linear_model(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
+    """Ordinary least squares of ``y`` on several predictors with an intercept, over complete rows.
+
+    Returns one row per ``term`` (``intercept``, then each predictor) with its
+    ``coefficient``, classical ``std_error``, the rows used (``n``) and ``r2``. The data
+    are reduced to their means and co-moments in one distributed aggregation, so only
+    a matrix of the predictors' number reaches the driver. Coefficient, error and
+    r2 are NULL where they are not determined: with fewer rows than terms plus
+    one, or if a predictor is constant or follows from others. r2 is also NULL
+    for a constant ``y``.
+    """
+    columns = [*xs, y]
+    complete = df.dropna(subset=columns)
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    sums = complete.agg(F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{i}") for i, c in enumerate(columns)],
+                        *[(F.min(c) < F.max(c)).alias(f"varies_{i}") for i, c in enumerate(columns)],
+                        *[F.regr_sxy(a, b).alias(f"pair_{i}") for i, (a, b) in enumerate(pairs)]).first()
+    n, k = sums["n"], len(xs)
+    terms = ["intercept", *xs]
+    schema = "term string, coefficient double, std_error double, n bigint, r2 double"
+    unknown = df.sparkSession.createDataFrame([(term, None, None, n, None) for term in terms], schema)
+    if n < k + 2 or not all(sums[f"varies_{i}"] for i in range(k)):
+        return unknown
+    moments = np.empty((k + 1, k + 1))
+    for i, (a, b) in enumerate(pairs):
+        at = columns.index(a), columns.index(b)
+        moments[at] = moments[at[::-1]] = sums[f"pair_{i}"]
+    # Scaled to correlations, so that the rank test does not depend on the predictors' units.
+    scale = np.sqrt(np.diag(moments)[:k])
+    correlation = moments[:k, :k] / np.outer(scale, scale)
+    if np.linalg.eigvalsh(correlation)[0] < DEPENDENT:
+        return unknown
+    inverse = np.linalg.inv(correlation) / np.outer(scale, scale)
+    slopes = inverse @ moments[:k, k]
+    means = np.array([sums[f"mean_{i}"] for i in range(k)])
+    residual = max(moments[k, k] - slopes @ moments[:k, k], 0.0)
+    errors = np.sqrt(residual / (n - k - 1) * np.array([1 / n + means @ inverse @ means, *np.diag(inverse)]))
+    coefficients = [sums[f"mean_{k}"] - slopes @ means, *slopes]
+    r2 = 1 - residual / moments[k, k] if sums[f"varies_{k}"] else None
+    return df.sparkSession.createDataFrame(
+        [(term, float(b), float(e), n, r2 if r2 is None else float(r2)) for term, b, e in zip(terms, coefficients, errors)], schema)
+
+
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str,
                      quantiles: Mapping[str, float], accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate quantiles of ``value`` per group.

@@ -16,7 +16,7 @@ from rollcall.functions.ratios import clipped_ratio, filled_ratio, guarded_ratio
 from rollcall.operators.ranking import bottom_fraction, top_k
 from rollcall.operators.reshape import melt
 from rollcall.operators.rollups import ordered_sum, rollup_sums
-from rollcall.operators.stats import bootstrap_trend_band, linear_trend, pearson
+from rollcall.operators.stats import bootstrap_trend_band, linear_model, linear_trend, pearson
 from rollcall.plans import measures
 from rollcall.sources.schemas import COHORT_COUNTS
 
@@ -132,6 +132,21 @@ def toilet_retention_trend(drivers: DataFrame) -> DataFrame:
     return linear_trend(drivers, "pct_schools_girls_toilet", "girls_transition_rate")
 
 
+RETENTION_PREDICTORS = ("pct_schools_girls_toilet", "female_tch_pct", "ptr", "pct_electricity")
+
+
+def retention_driver_model(segment: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The girls' 8-to-9 rate explained by toilets, female teachers, class load and electricity together.
+
+    Least squares over the districts of ``retention_drivers`` that have teachers.
+    A single correlation cannot tell toilets from what comes with them; here the
+    toilets' coefficient is what remains with the other three held equal.
+    """
+    load = segment.groupBy(*DISTRICT).agg(measures.ptr().alias("ptr"), measures.pct_electricity().alias("pct_electricity"))
+    districts = retention_drivers(segment, cohort).where("total_tch_23 <> 0").join(load, list(DISTRICT))
+    return linear_model(districts, "girls_transition_rate", RETENTION_PREDICTORS).withColumnRenamed("n", "districts")
+
+
 def toilet_trend_bootstrap_band(drivers: DataFrame, replicates: int = 200, level: float = 0.95,
                                 grid_points: int = 21) -> DataFrame:
     """Bootstrap confidence band around the toilet-coverage trend line."""
