@@ -86,7 +86,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
             return steps.keep(df, group)
 
         if turn > 1:
-            members = _with_partners(members, sets, percent, keep)
+            members = keep(_with_partners(members, sets, percent, keep))
         pairs, members, chosen = _meet(members, pivots, percent, keep)
         found = _linked_pairs(pairs, distinct, sets, percent, keep)
         if found is not None:
@@ -94,9 +94,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
             classes = steps.keep(connected_components(links, keep), state)
         elif links is not None:
             links, classes = steps.keep(links, state), steps.keep(classes, state)
-        members = _mixed(_classed(members, classes), keep)
+        members = _mixed(keep(_classed(members, classes)), percent)
         if not members.isEmpty() and turn > 1:
-            members = _mixed(_voronoi_regions(members, _classed(chosen.withColumnRenamed("pivot", "doc_id"), classes), sets, percent, keep), keep)
+            centres = _classed(chosen.withColumnRenamed("pivot", "doc_id"), classes)
+            members = _mixed(keep(_voronoi_regions(keep(members), centres, sets, percent, keep)), percent)
         members = steps.keep(members, state)
         steps.drop(group)
         steps.drop(f"state{turn - 1}")
@@ -136,6 +137,7 @@ def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
     return once.unionByName(chosen)
 
 
+_MEMBER = ("doc_id", "region", "n", "rest", "class")
 _PROFILE = "doc_id long, n_shingles long, fingerprint binary, parts binary, chunk int, counts binary"
 
 
@@ -238,11 +240,21 @@ def _classed(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("class", F.coalesce("component_id", "doc_id")).drop("component_id")
 
 
-def _mixed(members: DataFrame, keep: Callable) -> DataFrame:
-    """The members of regions that hold more than one class; the others are finished."""
-    members = keep(members)
-    mixed = members.groupBy("region").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    return members.join(mixed.select("region"), "region", "left_semi")
+def _enough(rest: Column, sizes: Column, percent: int) -> Column:
+    """Whether ``rest`` common shingles could link two sets of these sizes together."""
+    return rest * (100 + percent) >= sizes * percent
+
+
+def _mixed(members: DataFrame, percent: int) -> DataFrame:
+    """The members that may have a partner in their region, with the region's ``size`` and smallest set (``least_n``).
+
+    Regions whose members all belong to one class are finished.
+    """
+    members = members.select(*_MEMBER)
+    regions = members.groupBy("region").agg(
+        F.min("n").alias("least_n"), F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
+    return (members.join(regions.where("low <> high").drop("low", "high"), "region")
+            .where(_enough(F.col("rest"), F.col("n") + F.col("least_n"), percent)))
 
 
 def _meet(members: DataFrame, pivots: int, percent: int, keep: Callable) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -258,24 +270,18 @@ def _meet(members: DataFrame, pivots: int, percent: int, keep: Callable) -> tupl
     (``rest``) must be enough for the overlap; pairs for which it is not are left to
     other regions, and members without any possible partner leave the region.
     """
-    def enough(rest: Column, sizes: Column) -> Column:
-        return rest * (100 + percent) >= sizes * percent
-
-    regions = members.groupBy("region").agg(F.min("n").alias("least_n"), F.min("class").alias("low"), F.max("class").alias("high"),
-                                            F.count("*").alias("size")).where("low <> high").drop("low", "high")
     rank = (F.col("n") - F.col("rest")) * (1 << 40) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     place = F.pmod(F.xxhash64("class" if pivots <= PIVOT_GROWTH else "doc_id"), F.lit(pivots))
     if pivots > 1:
         place = F.when(F.col("size") <= PIVOT_GROWTH, F.xxhash64("doc_id")).otherwise(place)
-    open_ = keep(members.join(regions, "region").where(enough(F.col("rest"), F.col("n") + F.col("least_n")))
-                 .withColumn("rank", rank).withColumn("place", place).drop("least_n", "size"))
+    open_ = keep(_mixed(members, percent).withColumn("rank", rank).withColumn("place", place).drop("least_n", "size"))
     first = open_.groupBy("region", "place").agg(F.min("rank").alias("rank"))
     chosen = keep(open_.join(first, ["region", "place", "rank"]).select(
         "region", F.col("doc_id").alias("pivot"), F.col("class").alias("pivot_class"), F.col("n").alias("pivot_n"),
         F.col("rest").alias("pivot_rest")))
     pairs = (open_.join(chosen, "region")
              .where("doc_id <> pivot and class <> pivot_class")
-             .where(enough(F.least("rest", "pivot_rest"), F.col("n") + F.col("pivot_n")))
+             .where(_enough(F.least("rest", "pivot_rest"), F.col("n") + F.col("pivot_n"), percent))
              .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
     rest = open_.drop("rank", "place").join(chosen.select("region", F.col("pivot").alias("doc_id")), ["region", "doc_id"], "left_anti")
     return pairs, rest, chosen.select("region", "pivot")
@@ -320,16 +326,15 @@ def _with_partners(members: DataFrame, sets: _WholeSets, percent: int, keep: Cal
     No document is nearer than all documents of other classes taken as one set,
     so two groups that differ throughout part at once, whatever their sizes.
     """
-    regions = keep(members.groupBy("region").agg(F.count("*").alias("size"), F.min("n").alias("least_n")))
-    large = keep(members.join(regions.where(F.col("size") > PIVOT_GROWTH), "region"))
+    large = keep(members.where(F.col("size") > PIVOT_GROWTH))
     if large.isEmpty():
         return members
     docs = keep(large.select("doc_id", "class").distinct())
-    each = keep(sets.of(docs).join(docs, "doc_id").mapInArrow(_shingle_rows, "doc_id long, class long, shingle long"))
+    each = keep(keep(sets.of(docs)).join(docs, "doc_id").mapInArrow(_shingle_rows, "doc_id long, class long, shingle long"))
     shared = each.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     common = each.join(shared.select("shingle"), "shingle").groupBy("doc_id").agg(F.count("*").alias("common"))
     total = F.col("n") + F.greatest("least_n", "common") - F.col("common")
-    return members.join(regions.where(F.col("size") <= PIVOT_GROWTH).select("region"), "region", "left_semi").unionByName(
+    return members.where(F.col("size") <= PIVOT_GROWTH).unionByName(
         large.join(common, "doc_id").where(100 * F.col("common") >= percent * total).select(*members.columns))
 
 

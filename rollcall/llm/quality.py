@@ -22,6 +22,8 @@ from rollcall.llm.words import gram_hashes, mix, span_hashes, text_blocks, word_
 
 ABSTAIN, GOOD, BAD = 0, 1, 2
 PLACES = 1 << 10
+# Texts are described in blocks of about so many bytes, with several numbers for each byte.
+SMALL_BLOCK = 400_000
 # About so many documents train the scorer; all documents count towards the labellers' accuracies.
 TRAINING_DOCUMENTS = 8000
 
@@ -150,7 +152,7 @@ def _votes(share: float) -> Callable:
         sizes = np.zeros(3 ** len(LABELLERS), np.int64)
         for batch in batches:
             places = batch.column("place").to_pylist()
-            for start, texts in text_blocks(batch, "text"):
+            for start, texts in text_blocks(batch, "text", SMALL_BLOCK):
                 sampled = []
                 for i, (votes, counts) in enumerate(describe(texts), start):
                     sizes[votes] += 1
@@ -218,7 +220,7 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         center, weights = shared.value
         for batch in batches:
-            for start, texts in text_blocks(batch, "_text"):
+            for start, texts in text_blocks(batch, "_text", SMALL_BLOCK):
                 counts = np.stack([counts for _, counts in describe(texts)])
                 scores = 1 / (1 + np.exp(-np.clip(_inputs(counts, center) @ weights, -30, 30)))
                 scores[counts.sum(axis=1) == 0] = 0
