@@ -11,9 +11,10 @@ double-counts rows.
 Copies are recognised by a SHA-256 digest of the whole row rather than the
 row itself, which keeps the de-duplication state at 32 bytes per distinct
 row; the state lives in RocksDB, on disk beside the executors' memory. Each
-micro-batch writes only the schools whose totals changed. Readers take each
-school's latest totals from the batches that are complete, so a batch that
-is being written, or was cut off and will be written again, is not seen.
+micro-batch merges the schools whose totals changed into the table and writes
+it as a new version, a plain Parquet table with one row per school and year.
+Versions are small, as they hold no enrolment rows. Readers use the last complete
+one, so a version that is being written, or was cut off and will be written again, is not seen.
 """
 
 from __future__ import annotations
@@ -46,6 +47,10 @@ class StreamPaths:
     def under(cls, folder: str) -> "StreamPaths":
         return cls(table=f"{folder}/school_enrolment_totals", checkpoint=f"{folder}/checkpoint")
 
+    def version(self, batch: int) -> str:
+        """Folder of the totals table as of a batch."""
+        return f"{self.table}/version={batch}"
+
 
 def row_digest(columns: list[str]) -> Column:
     """SHA-256 of a canonical JSON rendering of the whole row, as 32 bytes."""
@@ -81,8 +86,21 @@ def start_enrolment_stream(spark: SparkSession, source: str, paths: StreamPaths,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = enrolment_totals(reader.parquet(source), (base_year, next_year))
 
+    written: list[int] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
+        session, table = batch.sparkSession, batch
+        if batch_id:
+            before = session.read.schema(TOTALS).parquet(paths.version(batch_id - 1))
+            changed = batch.persist()
+            table = changed.unionByName(before.join(changed, ["pseudocode", "ac_year"], "left_anti"))
+        table.write.mode("overwrite").parquet(paths.version(batch_id))
+        batch.unpersist()
+        written.append(batch_id)
+        # A reader may still use the version before; older ones of this run can go.
+        if len(written) > 2:
+            old = session._jvm.org.apache.hadoop.fs.Path(paths.version(written.pop(0)))
+            old.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint)
@@ -91,15 +109,35 @@ def start_enrolment_stream(spark: SparkSession, source: str, paths: StreamPaths,
     return writer.start()
 
 
-def read_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The latest totals of every school and year, as of the last complete batch."""
+def current_version(spark: SparkSession, paths: StreamPaths) -> str | None:
+    """Folder of the last complete version of the totals table; None before the first."""
     commits = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*").load(f"{paths.checkpoint}/commits")
     last = commits.agg(F.max(F.regexp_extract("path", r"(\d+)$", 1).cast("long"))).first()[0]
-    changes = (spark.read.schema(f"{TOTALS}, batch long").parquet(paths.table)
-               .where(F.col("batch") <= F.lit(-1 if last is None else last)))
-    totals = F.struct("total_enr", "total_boys", "total_girls")
-    return (changes.groupBy("pseudocode", "ac_year").agg(F.max_by(totals, "batch").alias("latest"))
-            .select("pseudocode", "ac_year", "latest.*"))
+    return None if last is None else paths.version(last)
+
+
+def read_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The current totals, one row per school and year."""
+    path = current_version(spark, paths)
+    return spark.createDataFrame([], TOTALS) if path is None else spark.read.schema(TOTALS).parquet(path)
+
+
+def _stream_folder(spark: SparkSession, folder: str, files: DataFrame) -> str:
+    """Where to go on from earlier calls, or a new folder if a file that was read has since been changed or removed.
+
+    Notes the input ``files`` as read by the folder's stream.
+    """
+    noted = "path string, modificationTime timestamp, length long, generation int"
+    # An empty first row set lets the table be read before anything was noted.
+    spark.createDataFrame([], noted).write.mode("append").parquet(f"{folder}/inputs")
+    inputs = spark.read.schema(noted).parquet(f"{folder}/inputs")
+    generation = inputs.agg(F.max("generation")).first()[0] or 0
+    last = inputs.where(F.col("generation") == generation).drop("generation")
+    if not last.exceptAll(files).isEmpty():
+        generation += 1
+        last = last.limit(0)
+    files.exceptAll(last).withColumn("generation", F.lit(generation)).write.mode("append").parquet(f"{folder}/inputs")
+    return f"{folder}/{generation}"
 
 
 def school_enrolment_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -108,17 +146,18 @@ def school_enrolment_stream(spark: SparkSession, root: str) -> DataFrame:
     A table stored as a folder is that folder's stream of files; a table
     stored as one file is read from ``root`` with a file-name filter, so
     later files named ``enroll1*.parquet`` landing beside it are picked up.
-    A later call for the same folder goes on from where the last one stopped.
+    A later call for the same folder goes on from where the last one stopped,
+    unless files that were read have been replaced: then it starts anew.
     """
     path = table_path(root, "enroll1")
-    files = spark.read.parquet(path).inputFiles()
-    single_file = all(f.rstrip("/").endswith(path.rstrip("/").split("/")[-1]) for f in files)
-    source = hashlib.sha256(path.encode()).hexdigest()[:12]
-    paths = StreamPaths.under(f"{shared_dir(spark)}/rollcall/school_enrolment_stream-{source}")
-    if single_file:
-        query = start_enrolment_stream(spark, root, paths, file_pattern="enroll1*.parquet")
-    else:
-        query = start_enrolment_stream(spark, path, paths)
+    names = spark.read.parquet(path).inputFiles()
+    single_file = all(f.rstrip("/").endswith(path.rstrip("/").split("/")[-1]) for f in names)
+    source, pattern = (root, "enroll1*.parquet") if single_file else (path, "*.parquet")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(source)
+             .select("path", "modificationTime", "length"))
+    digest = hashlib.sha256(path.encode()).hexdigest()[:12]
+    paths = StreamPaths.under(_stream_folder(spark, f"{shared_dir(spark)}/rollcall/school_enrolment_stream-{digest}", files))
+    query = start_enrolment_stream(spark, source, paths, file_pattern=pattern)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from rollcall.plans.census import school_year_enrolment
 from rollcall.sources import schemas
-from rollcall.streaming.enrolment import (TOTALS, StreamPaths, read_totals, school_enrolment_stream,
+from rollcall.streaming.enrolment import (TOTALS, StreamPaths, current_version, read_totals, school_enrolment_stream,
                                           start_enrolment_stream)
 from tests import census_rows
 
@@ -41,11 +41,10 @@ def test_stream_survives_restart_and_cross_file_copies(spark, scratch):
                           .select("pseudocode", "ac_year", "total_enr", "total_boys", "total_girls")
                           .collect()))
     assert got == expected
-    # The last file changed few schools, and only those were written.
-    last = spark.read.parquet(paths.table).groupBy("batch").count().orderBy("batch").collect()[-1]
-    assert 0 < last["count"] < len(expected)
-    # A batch cut off while it was written is not part of the totals.
-    spark.createDataFrame([(101, census_rows.B, 1, 1, 0)], TOTALS).write.parquet(f"{paths.table}/batch=99")
+    # A plain reader of the current version finds one row per school and year.
+    assert sorted(map(tuple, spark.read.parquet(current_version(spark, paths)).collect())) == expected
+    # A version cut off while it was written is not read.
+    spark.createDataFrame([(101, census_rows.B, 1, 1, 0)], TOTALS).write.parquet(paths.version(99))
     assert sorted(map(tuple, read_totals(spark, paths).collect())) == expected
 
 
@@ -57,3 +56,13 @@ def test_second_call_goes_on_from_the_first(spark, scratch):
         got = school_enrolment_stream(spark, scratch)
     expected = school_year_enrolment(census_rows.census(spark)).select(*got.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_replaced_input_is_read_anew(spark, scratch):
+    root = f"{scratch}/enroll1.parquet"
+    for rows in (census_rows.ENROLL[:5], census_rows.ENROLL[9:]):
+        census = census_rows.census(spark).with_tables(enroll=spark.createDataFrame(rows, schemas.ENROLMENT))
+        census.enroll.coalesce(1).write.mode("overwrite").parquet(root)
+        for _ in range(2):
+            got = school_enrolment_stream(spark, scratch)
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, school_year_enrolment(census).select(*got.columns).collect()))
