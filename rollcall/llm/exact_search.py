@@ -10,7 +10,8 @@ could reach that score; the cosine that its vectors would need decides how:
 * otherwise the vectors long enough to reach the score are multiplied in full.
 
 Bounds only exclude vectors that cannot be among the best, so results are exact.
-Queries are handled in blocks of bounded size that every task holds.
+Queries are handled in blocks of bounded size that every task holds, one block
+after the other.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.session import materialize
+from rollcall.session import Steps, materialize
 
 BUCKET = 2048
 QUERIES_PER_BLOCK = 8192
@@ -61,11 +62,17 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     seeds = rows.orderBy(F.desc("length"), "vec_id").limit(SEEDS).select("vec_id", "v").collect()
     packed = rows.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")).select("vec_id", "v")
     blocks = max(1, -(-rows.where(is_query).count() // QUERIES_PER_BLOCK))
+    steps = Steps(spark, "nearest")
+    if blocks > 1:
+        packed = steps.keep(packed)
     found = None
     for block in range(blocks):
         queries = rows.where(is_query).where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "v").collect()
         shared = spark.sparkContext.broadcast([_with_bounds(q, seeds, k) for q in _by_width(queries)])
         part = packed.mapInArrow(_search(shared, k), "query_id long, vec_id long, score long")
+        if blocks > 1:
+            part = steps.keep(part)
+            shared.destroy()
         found = part if found is None else found.unionByName(part)
     # Each task returns at most k rows per query, so this gathers no more than tasks times k rows for one.
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "vec_id"))), 1, k)

@@ -13,6 +13,7 @@ Three base phrases are always reported, wherever their words stand in a row.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from itertools import product
 from typing import NamedTuple
@@ -222,12 +223,19 @@ def find_statements(words: bytes) -> list[Find]:
         return []
     present = {rule.keyword: rule.keyword in words for rule in RULES}
     kept: list[Find] = []
+    # The finds that no other one contains: both their starts and their ends ascend.
+    starts: list[int] = []
+    ends: list[int] = []
     for number, rule in enumerate(RULES):
         if present[rule.keyword]:
             for match in rule.pattern.finditer(words):
                 start, end = match.span(match.lastindex or 0)  # of an SPDX tag only the identifier
-                if not any(f.start <= start and end <= f.end for f in kept):
-                    kept.append(Find(start, end, number))
+                after = bisect_right(starts, start)
+                if after and end <= ends[after - 1]:
+                    continue
+                kept.append(Find(start, end, number))
+                inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+                starts[inside], ends[inside] = [start], [end]
     return kept
 
 
@@ -235,10 +243,11 @@ def base_places(words: bytes) -> list[tuple[int, str]]:
     """Word number and label of every place of a base phrase."""
     places = []
     for phrase, label in _BASE:
-        at = words.find(phrase)
+        number, counted, at = 0, 0, words.find(phrase)
         while at >= 0:
-            places.append((words.count(b" ", 0, at), label))
-            at = words.find(phrase, at + 1)
+            number += words.count(b" ", counted, at)
+            places.append((number, label))
+            counted, at = at, words.find(phrase, at + 1)
     return sorted(places)
 
 
