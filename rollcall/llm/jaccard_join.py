@@ -41,8 +41,13 @@ from rollcall.llm.components import connected_components
 from rollcall.llm.words import gram_hashes, text_blocks, word_hashes
 from rollcall.session import Steps, materialize
 
-RARITY_BITS = 20
-_CHUNK = 4096
+# Rarity is counted in a table of hashed shingles. It has this many slots per document, so that slots do not fill up as
+# the corpus grows; the bounds keep it at 1 to 16 MB in each task.
+SLOTS_PER_DOCUMENT = 32
+LEAST_RARITY_BITS, MOST_RARITY_BITS = 20, 24
+_CHUNKS = 256
+# Steps in which counts are told apart, per doubling.
+_LEVELS = 8
 _PARTS = 128
 FILTER_BITS = 24
 
@@ -63,9 +68,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     steps = Steps(docs.sparkSession, "similar")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    read = steps.keep(texts.mapInArrow(_profile(shingle_words), _PROFILE))
+    bits = rarity_bits(docs.count())
+    read = steps.keep(texts.mapInArrow(_profile(shingle_words, bits), _PROFILE))
     profiles = read.where("chunk is null").select("doc_id", "n_shingles", "fingerprint", "parts")
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(read))
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(read, bits))
 
     copies = steps.keep(profiles.where("n_shingles > 0").groupBy("fingerprint").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts")))
@@ -149,15 +155,20 @@ def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
         yield np.unique(gram_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+def rarity_bits(documents: int) -> int:
+    """Size of the table of shingle counts, as a power of two."""
+    return min(max((documents * SLOTS_PER_DOCUMENT - 1).bit_length(), LEAST_RARITY_BITS), MOST_RARITY_BITS)
 
 
-def _profile(size: int) -> Callable:
+def _slots(shingles: np.ndarray, bits: int) -> np.ndarray:
+    return (shingles >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _profile(size: int, bits: int) -> Callable:
     """Per document its set's size, fingerprint and size per part of the shingle space; per task the shingle counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << RARITY_BITS, np.uint32)
+        counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             for start, texts in text_blocks(batch, "text"):
                 sizes, prints, parts, slots = [], [], [], []
@@ -166,14 +177,15 @@ def _profile(size: int) -> Callable:
                     prints.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                     per_part = np.bincount((shingles & np.uint64(_PARTS - 1)).astype(np.int64), minlength=_PARTS)
                     parts.append(per_part.astype(np.uint16 if per_part.max(initial=0) < 65536 else np.uint32).tobytes())
-                    slots.append(_slots(shingles))
-                counts += np.bincount(np.concatenate(slots), minlength=len(counts)).astype(np.uint32)
+                    slots.append(_slots(shingles, bits))
+                used, times = np.unique(np.concatenate(slots), return_counts=True)
+                counts[used] += times.astype(np.uint32)
                 n = len(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, n), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                      pa.array(parts, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
                     names=["doc_id", "n_shingles", "fingerprint", "parts", "chunk", "counts"])
-        yield _count_rows(counts.reshape(-1, _CHUNK))
+        yield _count_rows(counts.reshape(_CHUNKS, -1))
 
     return run
 
@@ -186,24 +198,23 @@ def _count_rows(chunks: np.ndarray) -> pa.RecordBatch:
         names=["doc_id", "n_shingles", "fingerprint", "parts", "chunk", "counts"])
 
 
-def _rarity(read: DataFrame) -> np.ndarray:
-    """How many sets use each slot of the hashed shingle space, over all documents; 2^20 slots whatever the input."""
+def _rarity(read: DataFrame, bits: int) -> np.ndarray:
+    """How common each slot of the hashed shingle space is over all documents, as a level of one byte."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
                 sums[chunk] = sums.get(chunk, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-            names=["chunk", "counts"])
+        levels = [np.minimum(np.log2(s + 1) * _LEVELS, 255).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], names=["chunk", "levels"])
 
     sums = (read.where("chunk is not null").select("chunk", "counts").repartition("chunk")
-            .mapInArrow(add, "chunk int, counts binary"))
-    total = np.zeros(1 << RARITY_BITS, np.int64)
-    for chunk, counts in sums.collect():
-        total[chunk * _CHUNK:(chunk + 1) * _CHUNK] = np.frombuffer(counts, np.int64)
-    return np.minimum(total, 2**32 - 1).astype(np.uint32)
+            .mapInArrow(add, "chunk int, levels binary"))
+    total = np.zeros((_CHUNKS, (1 << bits) // _CHUNKS), np.uint8)
+    for chunk, levels in sums.collect():
+        total[chunk] = np.frombuffer(levels, np.uint8)
+    return total.ravel()
 
 
 def window_size(n: int, percent: int) -> int:
@@ -215,12 +226,13 @@ def _windows(size: int, percent: int, rarity) -> Callable:
     """Per document the regions it is placed in: its rarest shingles, as many as the join distance asks for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = len(rarity.value).bit_length() - 1
         for batch in batches:
             for start, texts in text_blocks(batch, "text"):
                 sizes, regions = [], []
                 for shingles in shingle_sets(texts, size):
                     sizes.append(len(shingles))
-                    order = np.argsort(rarity.value[_slots(shingles)], kind="stable")
+                    order = np.argsort(rarity.value[_slots(shingles, bits)], kind="stable")
                     regions.append(shingles[order[:window_size(len(shingles), percent)]])
                 ends = np.cumsum([0, *map(len, regions)])
                 flat = np.concatenate(regions).view(np.int64) if len(regions) else np.empty(0, np.int64)
