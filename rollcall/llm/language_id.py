@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.words import free_name
+
 UNDETERMINED = "und"
 PLACES = 1 << 13
 CENTROIDS = 3
@@ -128,8 +130,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     text = F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column))
-    kept = docs.drop("lang_pred", "score", "rejected", "_text").withColumn("_text", text)
-    fields = [f for f in kept.schema.fields if f.name != "_text"]
+    read = free_name(docs)
+    kept = docs.withColumn(read, text).drop("lang_pred", "score", "rejected")
+    fields = [f for f in kept.schema.fields if f.name != read]
     schema = docs.select().schema
     for field in fields:
         schema = schema.add(field)
@@ -139,7 +142,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                predicted = _predict(shared.value, batch.column("_text").cast(pa.binary()))
+                predicted = _predict(shared.value, batch.column(read).cast(pa.binary()))
                 yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in fields], *predicted],
                                                  names=[*[f.name for f in fields], "lang_pred", "score", "rejected"])
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.words import gram_hashes, mix, span_hashes, text_blocks, word_spans
+from rollcall.llm.words import free_name, gram_hashes, mix, span_hashes, text_blocks, word_spans
 
 ABSTAIN, GOOD, BAD = 0, 1, 2
 PLACES = 1 << 10
@@ -210,8 +210,9 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text") -> Da
     with these two names the new ones stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.center, model.weights))
-    kept = docs.drop("quality_score", "accepted", "_text").withColumn("_text", F.col(text_column))
-    fields = [f for f in kept.schema.fields if f.name != "_text"]
+    read = free_name(docs)
+    kept = docs.withColumn(read, F.col(text_column)).drop("quality_score", "accepted")
+    fields = [f for f in kept.schema.fields if f.name != read]
     schema = docs.select().schema
     for field in fields:
         schema = schema.add(field)
@@ -220,7 +221,7 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         center, weights = shared.value
         for batch in batches:
-            for start, texts in text_blocks(batch, "_text", SMALL_BLOCK):
+            for start, texts in text_blocks(batch, read, SMALL_BLOCK):
                 counts = np.stack([counts for _, counts in describe(texts)])
                 scores = 1 / (1 + np.exp(-np.clip(_inputs(counts, center) @ weights, -30, 30)))
                 scores[counts.sum(axis=1) == 0] = 0
@@ -237,5 +238,7 @@ def document_quality(docs: DataFrame) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the scorer accepts, with their own columns."""
-    return score(docs, train(docs)).where("accepted").select(*docs.columns)
+    """The documents that the scorer accepts, with their own columns, whatever the names of these."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    scored = score(docs.toDF(*names), train(docs), names[docs.columns.index("text")])
+    return scored.where("accepted").select(*names).toDF(*docs.columns)

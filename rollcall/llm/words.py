@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 2_000_000
 
@@ -102,3 +103,11 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total += words[k:len(words) - n + 1 + k] * _GRAM[k]
     return mix(total)
+
+
+def free_name(df: DataFrame) -> str:
+    """A name that no column of ``df`` has, for a column added on the way."""
+    name = "_text"
+    while name in map(str.lower, df.columns):
+        name = "_" + name
+    return name
