@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.plans import analyses, checks, cohort, exports, measures, planning, schools, segment
 from rollcall.plans import census as census_plans
 from rollcall.session import materialize, scratch_dir
+from rollcall.sources.state_names import clean_state_names
 from rollcall.sources.tables import StoredCensus
 from rollcall.sources.year_load import load_years
 from rollcall.streaming import enrolment as enrolment_stream
@@ -341,6 +342,19 @@ def teacher_redeployment_plan(spark: SparkSession, root: str) -> DataFrame:
     return planning.teacher_redeployment_plan(_census(spark, root))
 
 
+def girls_toilet_plan(spark: SparkSession, root: str) -> DataFrame:
+    return planning.girls_toilet_plan(_census(spark, root))
+
+
+def enrolment_growth_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return planning.enrolment_growth_bridge(_census(spark, root))
+
+
+def state_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Write copies of the profile and the anemia lookup with one spelling per state and return how each name was spelt."""
+    return clean_state_names(spark, root, scratch_dir(spark, "state_name_cleanup"))
+
+
 def facility_progress(spark: SparkSession, root: str) -> DataFrame:
     return planning.facility_progress(_census(spark, root))
 

@@ -1,8 +1,9 @@
 """Lists and plans for the people who run the schools of a district.
 
 What to do next rather than how things stand: which returns to chase, which
-teachers to move, where grade-8 leavers find no secondary school, which
-facilities came and went, and one report card per district.
+teachers to move, where to build girls' toilets first, where grade-8 leavers
+find no secondary school, which facilities came and went, what a district's
+growth is made of, and one report card per district.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from rollcall.functions.columns import decode, flag_equals, flag_positive, zero_if_null
 from rollcall.functions.ratios import guarded_ratio
 from rollcall.plans import analyses, measures
-from rollcall.plans.census import INFRA_CODE_FLAGS, profile_period_rows, profile_rows, school_year_enrolment, social_rows
+from rollcall.plans.census import INFRA_CODE_FLAGS, facility_rows, profile_period_rows, profile_rows, school_year_enrolment, social_rows
 from rollcall.plans.schools import KEYS, PTR_LIMITS, _period_rows
+from rollcall.plans.segment import school_sides
 from rollcall.sources.tables import Census
 
 DISTRICT = analyses.DISTRICT
@@ -89,6 +91,53 @@ def teacher_redeployment_plan(census: Census) -> DataFrame:
             .select(*DISTRICT, "from_school", "to_school", (F.least("next_at", until) - F.col("at")).alias("teachers")))
 
 
+def girls_toilet_plan(census: Census) -> DataFrame:
+    """Each district's schools that report no working girls' toilet, most girls first, with the girls reached so far.
+
+    The next year counts, as the latest state. A school that did not report on
+    its toilets is not listed: it may have one. A budget for the first n
+    schools of a district reaches ``girls_reached`` girls in row n.
+    """
+    latest = F.col("ac_year") == census.next_year
+    lacking = facility_rows(census, census.next_year).where("total_girls_func_toilet <= 0").select("pseudocode")
+    girls = school_year_enrolment(census).where(latest & (F.col("total_girls") > 0)).select("pseudocode", "total_girls")
+    schools = profile_period_rows(census).where(latest).select("pseudocode", *DISTRICT, "block").join(lacking, "pseudocode").join(girls, "pseudocode")
+    district = Window.partitionBy(*DISTRICT)
+    line = district.orderBy(F.col("total_girls").desc(), "pseudocode")
+    return (schools.withColumns({"priority": F.row_number().over(line).cast("bigint"), "girls_reached": F.sum("total_girls").over(
+                line.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+            .select(*DISTRICT, "priority", "pseudocode", "block", "total_girls", "girls_reached",
+                    guarded_ratio(F.col("girls_reached"), F.sum("total_girls").over(district)).alias("pct_reached")))
+
+
+def enrolment_growth_bridge(census: Census) -> DataFrame:
+    """What each district's enrolment growth in the segment fact is made of.
+
+    Schools are told apart by why they count in one year or both: they stayed,
+    moved to another district, closed, opened, or only lack a return that the
+    fact needs. A moved school's pupils leave one district and arrive in
+    another. The changes of a district add up to its growth in the fact.
+    """
+    base, after = F.col("base_side"), F.col("next_side")
+    moved = reduce(or_, [~F.col(f"b_{key}").eqNullSafe(F.col(f"n_{key}")) for key in DISTRICT])
+    cause = (F.when(base & after, F.when(moved, "moved").otherwise("stayed"))
+             .when(base & ~F.col("n_profile"), "closed").when(after & ~F.col("b_profile"), "opened").otherwise("missing return"))
+    none = F.lit(0).cast("bigint")
+
+    def share(side: str, enr_23: Column, enr_24: Column) -> Column:
+        return F.struct(*[F.col(f"{side}_{key}").alias(key) for key in DISTRICT], F.col("cause"), enr_23.alias("enr_23"), enr_24.alias("enr_24"))
+
+    stayed = F.col("cause") == "stayed"
+    shares = F.array(F.when(base, share("b", F.col("total_enr_23"), F.when(stayed, F.col("total_enr_24")).otherwise(none))),
+                     F.when(after & ~stayed, share("n", none, F.col("total_enr_24"))))
+    causes = (school_sides(census).where(base | after).withColumn("cause", cause)
+              .select(F.explode(shares).alias("share")).where("share is not null").select("share.*")
+              .groupBy(*DISTRICT, "cause").agg(F.count("*").alias("schools"), F.sum("enr_23").alias("enr_23"), F.sum("enr_24").alias("enr_24")))
+    change = F.col("enr_24") - F.col("enr_23")
+    return causes.select("*", change.alias("change"), guarded_ratio(
+        change, F.sum("enr_23").over(Window.partitionBy(*DISTRICT))).alias("growth_points"))
+
+
 def facility_progress(census: Census) -> DataFrame:
     """Schools per district that had, gained or lost each scored facility between the years.
 
