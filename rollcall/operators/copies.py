@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Rows that one task de-duplicates. Packed rows say little about the memory that they need once unpacked.
+ROWS_PER_TASK = 200_000
 
-def drop_exact_copies(df: DataFrame) -> DataFrame:
+
+def drop_exact_copies(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Keep one row of each group of rows identical in every column.
 
     The rows are hash-partitioned on all their columns first, so copies meet
@@ -14,5 +17,9 @@ def drop_exact_copies(df: DataFrame) -> DataFrame:
     Both halves of the de-duplication then run after that single shuffle:
     when copies are rare, a map-side pass would build a hash table of nearly
     every row for nothing.
+
+    These tables, and those of an aggregation that follows, hold nearly every
+    row of a task. The rows are therefore counted first (one small action),
+    and more rows make more tasks, not larger ones.
     """
-    return df.repartition(*df.columns).distinct()
+    return df.repartition(df.count() // rows_per_task + 1, *df.columns).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rollcall.operators.copies import drop_exact_copies
 from rollcall.operators.periods import align_periods, period_sums
 from rollcall.operators.quality import in_domain, row_counts, run_checks, within
 from rollcall.operators.ranking import bottom_fraction
@@ -66,3 +67,9 @@ def test_bottom_fraction_with_threshold(spark):
 
 def test_lookup_from_rows(spark):
     assert lookup_from_rows(spark, [("X", 1.5)]).collect()[0].child_anemia_rate_pct == 1.5
+
+
+def test_more_rows_make_more_copy_removal_tasks_not_larger_ones(spark):
+    rows = spark.range(2000).select((F.col("id") % 1500).alias("a"), (F.col("id") % 3).alias("b"))
+    tasks = drop_exact_copies(rows, rows_per_task=100).rdd.glom().map(len).collect()
+    assert sum(tasks) == 1500 and max(tasks) < 200
