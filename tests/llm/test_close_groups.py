@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rollcall.llm.jaccard_join import near_duplicate_classes
+from rollcall.llm.jaccard_join import FILTER_BITS, _bit_table, _count_shared, near_duplicate_classes
 
 
 def shingles(text, size=5):
@@ -71,3 +73,11 @@ def test_groups_of_thousands_stay_apart(spark):
     got = {r.doc_id: r.component_id for r in near_duplicate_classes(docs).collect()}
     assert {got[i] for i in range(5000)} == {0} and {got[i] for i in range(5000, 10_000)} == {5000}
     assert all(got[i] == i for i in range(10_000, 30_000))
+
+
+def test_shared_shingles_are_counted_per_set(spark):
+    hashes = np.array([1 << 40, 5 << 45, 2**63 + (7 << 50), 2**64 - 1], np.uint64)
+    marked = spark.createDataFrame([(int(h),) for h in hashes[1:].view(np.int64)], "shingle long")
+    table = spark.sparkContext.broadcast(_bit_table(marked, F.shiftrightunsigned("shingle", 64 - FILTER_BITS)))
+    sets = spark.createDataFrame([(1, hashes.tobytes()), (2, hashes[:1].tobytes()), (3, b"")], "doc_id long, shingles binary")
+    assert {tuple(r) for r in sets.mapInArrow(_count_shared(table), "doc_id long, common long").collect()} == {(1, 3), (2, 0), (3, 0)}
