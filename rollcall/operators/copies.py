@@ -20,6 +20,7 @@ def drop_exact_copies(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Data
 
     These tables, and those of an aggregation that follows, hold nearly every
     row of a task. The rows are therefore counted first (one small action),
-    and more rows make more tasks, not larger ones.
+    and more rows make more tasks, not larger ones. There are at least two: a
+    single task's rows would count as partitioned by any key and stay in it.
     """
-    return df.repartition(df.count() // rows_per_task + 1, *df.columns).distinct()
+    return df.repartition(df.count() // rows_per_task + 2, *df.columns).distinct()
