@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm.jaccard_join import FILTER_BITS, _bit_table, _count_shared, near_duplicate_classes
+from rollcall.llm.jaccard_join import FILTER_BITS, _bit_table, _class_shingles, _count_shared, near_duplicate_classes
 
 
 def shingles(text, size=5):
@@ -81,3 +81,12 @@ def test_shared_shingles_are_counted_per_set(spark):
     table = spark.sparkContext.broadcast(_bit_table(marked, F.shiftrightunsigned("shingle", 64 - FILTER_BITS)))
     sets = spark.createDataFrame([(1, hashes.tobytes()), (2, hashes[:1].tobytes()), (3, b"")], "doc_id long, shingles binary")
     assert {tuple(r) for r in sets.mapInArrow(_count_shared(table), "doc_id long, common long").collect()} == {(1, 3), (2, 0), (3, 0)}
+
+
+def test_copies_in_a_class_do_not_repeat_their_shingles(spark):
+    common = np.arange(100, dtype=np.int64)
+    sets = {i: np.append(common, 1000 + i) for i in range(200)} | {200: common[:50]}
+    whole = spark.createDataFrame([(i, s.tobytes()) for i, s in sets.items()], "doc_id long, shingles binary").repartition(8)
+    docs = spark.createDataFrame([(i, 0 if i < 200 else 200) for i in sets], "doc_id long, class long")
+    rows = [tuple(r) for r in _class_shingles(whole, docs).collect()]
+    assert sorted(rows) == sorted({(0 if i < 200 else 200, int(x)) for i, s in sets.items() for x in s})
